@@ -39,6 +39,19 @@ def any_infinite(channels: Sequence[str] = CHANNELS):
     return cond
 
 
+def all_present(channels: Sequence[str] = CHANNELS):
+    """Every channel is neither null nor NaN.
+
+    Written as separate AND-ed conditions (not the negation of one OR), so
+    the optimizer's constraint inference stays linear when the channels
+    are computed expressions, such as freshly parsed fields.
+    """
+    cond = F.lit(True)
+    for c in channels:
+        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    return cond
+
+
 def is_labelled(label: str = LABEL):
     return F.col(label).isNotNull() & (F.col(label) != 0)
 
@@ -49,7 +62,7 @@ def keep_labelled_complete(df: DataFrame, channels: Sequence[str] = CHANNELS,
 
     Infinite values are kept, as a row-wise ``dropna`` would keep them.
     """
-    return df.where(is_labelled(label) & ~any_missing(channels))
+    return df.where(is_labelled(label) & all_present(channels))
 
 
 def dropped_rows(df: DataFrame, by: Sequence[str] = ("subject_id",),

@@ -21,8 +21,15 @@ def _strip_final_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def _fields(tokens: Column) -> list[Column]:
-    cols = [parse_float_token(F.get(tokens, i)).alias(c) for i, c in enumerate(CHANNELS)]
+def _parsed(tokens: Column) -> Column:
+    """One array of the 23 parsed channel values (missing tokens give null)."""
+    padded = F.transform(F.array(*[F.lit(i) for i in range(len(CHANNELS))]),
+                         lambda i: F.get(tokens, i))
+    return F.transform(padded, parse_float_token)
+
+
+def _fields(values: str, tokens: Column) -> list[Column]:
+    cols = [F.col(values)[i].alias(c) for i, c in enumerate(CHANNELS)]
     cols.append(parse_int_token(F.get(tokens, len(CHANNELS))).alias(LABEL))
     return cols
 
@@ -35,18 +42,23 @@ def parse_single_space(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     text = _strip_final_cr(F.col(line_col))
     kept = lines.withColumn("_text", text).where(F.col("_text") != "")
-    tokens = F.split(F.col("_text"), " ", -1)
+    # At most 24 fields are read; the 25th piece holds any remainder.
+    tokens = F.split(F.col("_text"), " ", len(CHANNELS) + 2)
     others = [c for c in lines.columns if c != line_col]
-    return kept.select(*others, *_fields(tokens))
+    staged = kept.select(*others, tokens.alias("_tokens"))
+    staged = staged.withColumn("_values", _parsed(F.col("_tokens")))
+    return staged.select(*others, *_fields("_values", F.col("_tokens")))
 
 
 def parse_whitespace(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Split every line on runs of white space; leading and trailing blanks are ignored."""
     text = F.regexp_replace(F.col(line_col), r"^\s+|\s+$", "")
     kept = lines.withColumn("_text", text).where(F.col("_text") != "")
-    tokens = F.split(F.col("_text"), r"\s+", -1)
+    tokens = F.split(F.col("_text"), r"\s+", len(CHANNELS) + 2)
     others = [c for c in lines.columns if c != line_col]
-    return kept.select(*others, *_fields(tokens))
+    staged = kept.select(*others, tokens.alias("_tokens"))
+    staged = staged.withColumn("_values", _parsed(F.col("_tokens")))
+    return staged.select(*others, *_fields("_values", F.col("_tokens")))
 
 
 def select_logs(lines: DataFrame, suffix: str = ".log", path_col: str = "path") -> DataFrame:

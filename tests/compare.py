@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["raw_recordings", "log_lines", "activity_facts", "activity_anomalies", "subject_dim",
@@ -24,20 +26,22 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
         return v
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return pd.Timestamp(v).tz_convert("UTC").tz_localize(None)
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, bool):
         return v
     return v
@@ -75,13 +79,14 @@ def _close(a, b, rel=1e-6, abs_=1e-9) -> bool:
 
 def diff(spark_df, sql: str, folder: str, rel: float = 1e-6) -> str | None:
     """None when the Spark DataFrame equals the SQL result as a multiset of rows."""
-    got = spark_df.toPandas()
-    want = duck(folder).execute(sql).df()
-    cols = list(got.columns)
-    if sorted(cols) != sorted(want.columns):
-        return f"columns differ: {cols} vs {list(want.columns)}"
-    g = sorted(_rows(got, cols), key=_key)
-    w = sorted(_rows(want, cols), key=_key)
+    cols = list(spark_df.columns)
+    cur = duck(folder).execute(sql)
+    want_cols = [d[0] for d in cur.description]
+    if sorted(cols) != sorted(want_cols):
+        return f"columns differ: {cols} vs {want_cols}"
+    order = [want_cols.index(c) for c in cols]
+    w = sorted((tuple(_norm(r[i]) for i in order) for r in cur.fetchall()), key=_key)
+    g = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_key)
     if len(g) != len(w):
         return f"row count {len(g)} vs {len(w)}"
     for a, b in zip(g, w):
