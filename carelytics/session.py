@@ -49,6 +49,12 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Jobs read and bucket event times in UTC, whatever zone the session had."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Folder under which warehouse tables are written."""
     root = spark.conf.get(WAREHOUSE_CONF, None)
@@ -62,14 +68,17 @@ def table_path(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Shared folder for checkpoints, read from the session."""
+    """Shared folder for checkpoints, read from the session.
+
+    ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``) names
+    it; without one, checkpoints live in the warehouse folder, which is
+    shared storage as well.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a shared location")
+        root = f"{warehouse_dir(spark)}/_checkpoints"
     return root.rstrip("/")
 
 

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelytics.schemas import FACT_COLUMNS
+from carelytics.session import pin_utc
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    pin_utc(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
