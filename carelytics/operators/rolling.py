@@ -105,7 +105,7 @@ def rolling(df: DataFrame, by: Sequence[str], order: Sequence[str],
         out = df.select("*", *frame_aggs(w))
         if keep_position:
             rank = Window.partitionBy(*by).orderBy(*order)
-            out = out.withColumn(keep_position, F.row_number().over(rank) - 1)
+            out = out.withColumn(keep_position, (F.row_number().over(rank) - 1).cast("bigint"))
         return out
 
     if block_rows <= preceding + following:
