@@ -151,3 +151,21 @@ r AS (
 SELECT * FROM r
 WHERE chest_acc_x_mean IS NOT NULL AND chest_acc_y_std IS NOT NULL AND ankle_gyro_z_max IS NOT NULL
 """
+
+_ANY_NULL = " OR ".join(f"{c} IS NULL" for c in [*CHANNELS, LABEL])
+_ANY_MISSING = " OR ".join(f"{c} IS NULL OR {c}::VARCHAR IN ('nan', '-nan')" for c in CHANNELS)
+
+REJECTED_BY_FILE_SQL = f"""
+WITH sc AS ({SCAN_DELIMITED_LOG_SQL})
+SELECT path, count(*) AS rows, count(*) FILTER (WHERE {_ANY_NULL}) AS rejected
+FROM sc GROUP BY path
+"""
+
+DROPPED_LINES_SQL = f"""
+WITH sc AS ({SCAN_DELIMITED_LOG_SQL})
+SELECT path, count(*) AS rows,
+       count(*) FILTER (WHERE activity_label IS NULL OR activity_label = 0) AS unlabelled,
+       count(*) FILTER (WHERE activity_label IS NOT NULL AND activity_label <> 0
+                        AND ({_ANY_MISSING})) AS incomplete
+FROM sc GROUP BY path
+"""

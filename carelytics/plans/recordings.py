@@ -279,3 +279,12 @@ SELECT f.file_name, {_SUBJECT.replace('file_name', 'f.file_name')} AS subject_id
        CAST(stuck_channels AS INTEGER) AS stuck_channels
 FROM f JOIN s USING (file_name)
 """
+
+DROPPED_BY_SUBJECT_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (file_name, line_no) *, {_SUBJECT} AS subject_id FROM raw_recordings)
+SELECT subject_id, count(*) AS rows,
+       count(*) FILTER (WHERE activity_label IS NULL OR activity_label = 0) AS unlabelled,
+       count(*) FILTER (WHERE activity_label IS NOT NULL AND activity_label <> 0
+                        AND ({_ANY_MISSING})) AS incomplete
+FROM r GROUP BY subject_id
+"""
