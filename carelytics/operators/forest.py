@@ -100,6 +100,7 @@ class ForestModel:
     psi: int
     offset: float = 0.0
     columns: tuple[str, ...] = tuple(FACT_CHANNELS)
+    node_table: pd.DataFrame | None = None
 
     @classmethod
     def from_nodes(cls, nodes: pd.DataFrame, psi: int, offset: float = 0.0,
@@ -114,7 +115,7 @@ class ForestModel:
         cols = nodes["node_id"].to_numpy()
         for k in arrays:
             arrays[k][rows, cols] = nodes[k].to_numpy()
-        return cls(psi=psi, offset=offset, columns=tuple(columns), **arrays)
+        return cls(psi=psi, offset=offset, columns=tuple(columns), node_table=nodes, **arrays)
 
     def raw_scores(self, x: np.ndarray) -> np.ndarray:
         """-2 ** (-mean path length / c(psi)) for each row of ``x``."""

@@ -52,9 +52,19 @@ def assign_category(df: DataFrame, seed: int = 42,
 
 
 def facts_from_clean(clean: DataFrame, start: datetime = DEFAULT_START,
-                     step_seconds: float = 60.0) -> DataFrame:
-    """Fact rows from cleaned recordings: stamped per subject, label as activity id."""
-    stamped = assign_timestamps(clean, start=start, step_seconds=step_seconds)
+                     step_seconds: float = 60.0, row_index: str | None = None) -> DataFrame:
+    """Fact rows from cleaned recordings: stamped per subject, label as activity id.
+
+    ``row_index`` names a column that already holds each row's 0-based
+    index in its subject's line order; without it the rows are numbered.
+    """
+    if row_index:
+        step_us = int(round(step_seconds * 1_000_000))
+        base = F.lit(start).cast("timestamp_ntz")
+        stamped = clean.withColumn(
+            "timestamp", F.timestamp_add("MICROSECOND", F.col(row_index) * step_us, base))
+    else:
+        stamped = assign_timestamps(clean, start=start, step_seconds=step_seconds)
     return stamped.select(
         "timestamp", F.col("activity_label").cast("bigint").alias("activity_id"),
         *[F.col(c).cast("double").alias(c) for c in FACT_CHANNELS], "subject_id")

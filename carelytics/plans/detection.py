@@ -86,19 +86,22 @@ def fit_and_score_forest(spark: SparkSession, facts: DataFrame, staging: str, se
         nodes, psi = forest.fit_forest(rows, num_trees=num_trees, max_samples=max_samples,
                                        seed=seed)
         # The node table is bounded by trees x (2 ** (depth + 1) - 1) rows.
-        model = forest.ForestModel.from_nodes(nodes.toPandas(), psi)
+        node_table = nodes.toPandas()
+        model = forest.ForestModel.from_nodes(node_table, psi)
         rows.withColumn("_raw", forest.score_column(spark, model)) \
             .select("subject_id", "timestamp", "_raw").write.mode("overwrite").parquet(staging)
     finally:
         rows.unpersist()
     scored = spark.read.parquet(staging)
     model.offset = forest.score_offset(scored, "_raw", contamination) if psi > 0 else 0.0
-    model.nodes = nodes
+    model.node_table = node_table
     return model, forest.apply_model(scored, model, raw_col="_raw")
 
 
-def save_forest(spark: SparkSession, model: forest.ForestModel, nodes: DataFrame, path: str) -> None:
-    nodes.write.mode("overwrite").parquet(f"{path}/nodes")
+def save_forest(spark: SparkSession, model: forest.ForestModel, path: str) -> None:
+    """Store the node table and (psi, offset, columns) as two small tables."""
+    spark.createDataFrame(model.node_table, forest.NODE_SCHEMA) \
+        .write.mode("overwrite").parquet(f"{path}/nodes")
     spark.createDataFrame([(model.psi, float(model.offset), list(model.columns))],
                           "psi int, offset double, columns array<string>") \
         .write.mode("overwrite").parquet(f"{path}/meta")
@@ -117,6 +120,6 @@ def forest_anomaly_detection(spark: SparkSession, folder: str, output: str | Non
     models = model_dir or table_path(spark, "models/iforest")
     staging = table_path(spark, f"_staging/iforest-{uuid.uuid4().hex}")
     model, scored = fit_and_score_forest(spark, read_facts(spark, folder), staging, seed=seed)
-    save_forest(spark, model, model.nodes, models)
+    save_forest(spark, model, models)
     scored.select(*ANOMALY_COLUMNS).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*ANOMALY_COLUMNS)

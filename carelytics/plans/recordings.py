@@ -82,13 +82,14 @@ def centred_statistics(standardised: DataFrame, half_width: int = 50) -> DataFra
                    preceding=half_width, following=half_width)
 
 
-def trailing_statistics(standardised: DataFrame, rows: int = 50) -> DataFrame:
+def trailing_statistics(standardised: DataFrame, rows: int = 50,
+                        keep_position: str | None = None) -> DataFrame:
     """The same three statistics over the row and the ``rows - 1`` before it, null until full."""
     rolled = rolling(standardised, ["subject_id"], ["line_no"],
                      [("chest_acc_x_mean", "mean", "chest_acc_x"),
                       ("chest_acc_y_std", "std", "chest_acc_y"),
                       ("ankle_gyro_z_max", "max", "ankle_gyro_z")],
-                     preceding=rows - 1, frame_count="_frame")
+                     preceding=rows - 1, frame_count="_frame", keep_position=keep_position)
     full = F.col("_frame") == rows
     return rolled.withColumns({c: F.when(full, F.col(c)) for c in ROLLING_STATS})
 
@@ -103,13 +104,24 @@ def rolling_trailing(spark: SparkSession, folder: str) -> DataFrame:
         "subject_id", "line_no", LABEL, *ROLLING_STATS)
 
 
-def cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    """Second cleaning variant: population z-score, trailing statistics, warm-up dropped."""
-    rolled = trailing_statistics(zscore_population(spark, folder))
-    return rolled.where(F.col("_frame") == 50).drop("_frame")
+def cleaned(spark: SparkSession, folder: str, row_index: str | None = None,
+            rows: int = 50) -> DataFrame:
+    """Second cleaning variant: population z-score, trailing statistics, warm-up dropped.
+
+    With ``row_index`` each remaining row also gets its 0-based index among
+    its subject's remaining rows in line order: exactly the first
+    ``rows - 1`` kept rows are dropped, so it is the window position minus
+    ``rows - 1``, and no second numbering pass is needed.
+    """
+    rolled = trailing_statistics(zscore_population(spark, folder), rows,
+                                 keep_position="_pos" if row_index else None)
+    kept = rolled.where(F.col("_frame") == rows).drop("_frame")
+    if row_index:
+        kept = kept.withColumn(row_index, F.col("_pos") - (rows - 1)).drop("_pos")
+    return kept
 
 
-def write_processed(df: DataFrame, path: str, fmt: str = "csv") -> None:
+def write_processed(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """One output folder per subject, replacing earlier output of those subjects."""
     writer = (df.select("subject_id", *CHANNELS, LABEL, *ROLLING_STATS, "line_no")
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -120,7 +132,7 @@ def write_processed(df: DataFrame, path: str, fmt: str = "csv") -> None:
         writer.format(fmt).save(path)
 
 
-def read_processed(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+def read_processed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     schema = ", ".join([f"{c} double" for c in CHANNELS] + [f"{LABEL} int"]
                        + [f"{c} double" for c in ROLLING_STATS]
                        + ["line_no bigint", "subject_id bigint"])
@@ -131,7 +143,11 @@ def read_processed(spark: SparkSession, path: str, fmt: str = "csv") -> DataFram
 
 
 def clean_recordings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Whole second cleaning job: clean, write one output per subject, return the rows written."""
+    """Whole second cleaning job: clean, write one output per subject, return the rows written.
+
+    Output is Parquet under ``<output>/subject_id=<id>``; ``write_processed``
+    also writes CSV with a header for consumers that want text files.
+    """
     path = output or table_path(spark, "processed_recordings")
     write_processed(cleaned(spark, folder), path)
     return read_processed(spark, path).select(*OUTPUT_COLUMNS)

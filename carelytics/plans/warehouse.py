@@ -14,7 +14,8 @@ from carelytics.sources.tables import read_table
 
 def new_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows built from the second cleaning variant, one minute apart per subject."""
-    return warehouse.facts_from_clean(cleaned(spark, folder))
+    return warehouse.facts_from_clean(cleaned(spark, folder, row_index="_index"),
+                                      row_index="_index")
 
 
 def load_activity_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
