@@ -7,8 +7,6 @@ timestamp, is_anomaly, anomaly_score) and keep their fitted models under
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -118,7 +116,8 @@ def forest_anomaly_detection(spark: SparkSession, folder: str, output: str | Non
     """Whole forest job: fit, score every complete reading, flag the lowest tenth, store."""
     out = output or table_path(spark, ANOMALY_TABLE)
     models = model_dir or table_path(spark, "models/iforest")
-    staging = table_path(spark, f"_staging/iforest-{uuid.uuid4().hex}")
+    # Raw training scores are kept next to the model (replaced on every fit).
+    staging = f"{models}/training_scores"
     model, scored = fit_and_score_forest(spark, read_facts(spark, folder), staging, seed=seed)
     save_forest(spark, model, models)
     scored.select(*ANOMALY_COLUMNS).write.mode("overwrite").parquet(out)

@@ -229,3 +229,49 @@ def test_decode_message_rules():
     assert ok["temperature"] == "nan" and ok["humidity"] is None
     assert ok["motion_count"] == 3 and ok["door_open"] is None
     assert ok["top_keys"] == ["sensor_id", "timestamp", "room", "data", "battery"]
+
+
+def test_landed_text_files_keep_line_numbers(spark, scratch):
+    import os
+
+    from carelytics.sources.logs import read_landed_lines
+
+    root = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(root, "day1"))
+    # Made-up log files: numbered lines so every line knows its position.
+    expected = {}
+    for name, n in (("day1/rec_subject1.log", 5000), ("day1/rec_subject2.log", 7)):
+        lines = [f"{i} {name}" for i in range(n)]
+        with open(os.path.join(root, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected[name] = lines
+    with open(os.path.join(root, "day1", "notes.txt"), "w") as fh:
+        fh.write("not a log\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        rows = read_landed_lines(spark, root).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {}
+    for r in rows:
+        name = r["path"].split("landing/")[-1]
+        got.setdefault(name, {})[r["line_no"]] = r["line"]
+    assert set(got) == set(expected)
+    for name, lines in expected.items():
+        assert got[name] == dict(enumerate(lines))
+
+
+def test_plans_spread_hot_subjects_and_avoid_row_udfs(spark, data_dir):
+    import os
+
+    from carelytics.plans import facts, recordings
+
+    folder = os.path.join(data_dir, "sf0.01")
+    for df in (facts.rolling_features_full(spark, folder), recordings.rolling_centered(spark, folder)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        windows = [line for line in plan.splitlines() if "Window [" in line]
+        # The row frames run per (series, block); only small numbering windows remain.
+        assert any("_block" in w for w in windows)
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    report = facts.activity_features(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "PartialAggregate" in report or "partial_" in report
