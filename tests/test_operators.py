@@ -275,3 +275,17 @@ def test_plans_spread_hot_subjects_and_avoid_row_udfs(spark, data_dir):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     report = facts.activity_features(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "PartialAggregate" in report or "partial_" in report
+
+
+def test_sql_binds_names_as_data(spark, data_dir):
+    import os
+
+    from carelytics.sources.sql import SENSOR_PERFORMANCE_BY_NAME, run_sql
+
+    folder = os.path.join(data_dir, "sf0.01")
+    tables = ["activity_facts", "activity_dim"]
+    quoted = run_sql(spark, folder, SENSOR_PERFORMANCE_BY_NAME, {"activity_name": "Running' OR '1'='1"},
+                     tables)
+    assert quoted.count() == 0
+    running = run_sql(spark, folder, SENSOR_PERFORMANCE_BY_NAME, {"activity_name": "Running"}, tables)
+    assert running.count() > 0
