@@ -1,6 +1,9 @@
 """Building and maintaining the star schema: facts and dimensions.
 
-Fact tables are stored as Parquet partitioned by ``subject_id``.  A reload
+Fact tables are stored as Parquet partitioned by ``subject_id``.  Writes go
+through a ``rebalance`` on the subject, so each subject lands in few files
+while adaptive execution still splits a subject that holds many rows over
+several tasks.  A reload
 of some subjects is then a dynamic partition overwrite: only the batch's
 subject folders are replaced, every other subject is untouched and a rerun
 writes the same files again.
@@ -79,13 +82,14 @@ def write_facts(facts: DataFrame, path: str, mode: str = "append") -> int:
 
     seen = Observation("fact_rows")
     (facts.select(*FACT_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows"))
+     .hint("rebalance", "subject_id")
      .write.mode(mode).partitionBy("subject_id").parquet(path))
     return int(seen.get["rows"])
 
 
 def replace_subjects(batch: DataFrame, path: str) -> None:
     """Overwrite only the partitions of the subjects present in ``batch``."""
-    (batch.select(*FACT_COLUMNS).write.mode("overwrite")
+    (batch.select(*FACT_COLUMNS).hint("rebalance", "subject_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("subject_id").parquet(path))
 

@@ -79,7 +79,7 @@ def preprocess_logs(spark: SparkSession, folder: str, output: str | None = None)
     path = output or table_path(spark, "processed_logs")
     rows = preprocessed(spark, folder).withColumn("processed_path", processed_name(F.col("path")))
     (rows.select("path", "line_no", "subject_id", *CHANNELS, LABEL, *ROLLING_STATS, "processed_path")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance", "processed_path").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("processed_path").option("header", True).csv(path))
     schema = ", ".join(["path string", "line_no bigint", "subject_id bigint"]
                        + [f"{c} double" for c in CHANNELS] + [f"{LABEL} int"]

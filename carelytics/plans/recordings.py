@@ -124,7 +124,7 @@ def cleaned(spark: SparkSession, folder: str, row_index: str | None = None,
 def write_processed(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """One output folder per subject, replacing earlier output of those subjects."""
     writer = (df.select("subject_id", *CHANNELS, LABEL, *ROLLING_STATS, "line_no")
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .hint("rebalance", "subject_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("subject_id"))
     if fmt == "csv":
         writer.option("header", True).csv(path)

@@ -54,7 +54,8 @@ def dedupe_activity_facts(spark: SparkSession, folder: str, target: str | None =
     """One row per (subject_id, timestamp), written over the stored fact table."""
     path = target or table_path(spark, "activity_facts")
     deduped = warehouse.dedupe_facts(read_table(spark, folder, "activity_facts"))
-    deduped.write.mode("overwrite").partitionBy("subject_id").parquet(path)
+    deduped.hint("rebalance", "subject_id").write.mode("overwrite") \
+        .partitionBy("subject_id").parquet(path)
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
