@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelytics.schemas import DATA_FIELDS, MESSAGE_KEYS
+from carelytics.schemas import DATA_FIELDS
 
 _DOUBLE_FIELDS = [k for k, v in DATA_FIELDS.items() if isinstance(v, T.DoubleType)]
 _BOOL_FIELDS = [k for k, v in DATA_FIELDS.items() if isinstance(v, T.BooleanType)]

@@ -234,3 +234,12 @@ SELECT n.activity_name, min(a.activity_type_id) AS activity_id
 FROM names n LEFT JOIN activity_dim a ON n.activity_name = a.activity_name
 GROUP BY n.activity_name
 """
+
+STREAM_FACT_METRICS_SQL = f"""
+WITH w AS (
+  SELECT f.*, date_trunc('minute', f.timestamp) - k * INTERVAL 1 MINUTE AS window_start
+  FROM {_FACTS} f, range(0, 5) r(k))
+""" + "\nUNION ALL\n".join(
+    f"SELECT subject_id, window_start, '{c}' AS channel, count({c}) AS value_count, "
+    f"avg({c}) AS mean_value, min({c}) AS min_value, max({c}) AS max_value "
+    f"FROM w GROUP BY subject_id, window_start HAVING count({c}) > 0" for c in FACT_CHANNELS)
