@@ -47,18 +47,19 @@ def scale_features(facts: DataFrame, channels: Sequence[str] = FACT_CHANNELS) ->
         "subject_id", "timestamp", vector_to_array("scaled_features").alias("features"))
 
 
-def fit_detector(facts: DataFrame, k: int = 2, seed: int = 42, max_iter: int = 20,
+def fit_detector(rows: DataFrame, k: int = 2, seed: int = 42, max_iter: int = 20,
                  tol: float = 1e-4) -> tuple[PipelineModel, DataFrame]:
-    """Fit the pipeline; returns the model and the per-reading cluster assignments."""
-    rows = complete_readings(facts).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stages = scaling_pipeline() + [KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol,
-                                              featuresCol="scaled_features",
-                                              predictionCol="prediction")]
-        model = Pipeline(stages=stages).fit(rows)
-    finally:
-        rows.unpersist()
-    return model, model.transform(complete_readings(facts))
+    """Fit the pipeline on complete readings; returns the model and the assignments.
+
+    The caller keeps ``rows`` persisted while the fit and the assignments
+    are used: the scaler, every k-means iteration and the flagging all read
+    them.
+    """
+    stages = scaling_pipeline() + [KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol,
+                                          featuresCol="scaled_features",
+                                          predictionCol="prediction")]
+    model = Pipeline(stages=stages).fit(rows)
+    return model, model.transform(rows)
 
 
 def cluster_sizes(assigned: DataFrame) -> DataFrame:

@@ -51,15 +51,19 @@ def kmeans_anomaly_detection(spark: SparkSession, folder: str, output: str | Non
     """
     out = output or table_path(spark, ANOMALY_TABLE)
     models = model_dir or table_path(spark, "models/kmeans")
-    model, assigned = kmeans.fit_detector(read_facts(spark, folder))
-    sizes = [(r["prediction"], r["count"]) for r in kmeans.cluster_sizes(assigned).collect()]
-    anomalous = kmeans.smallest_cluster(sizes)
-    model.write().overwrite().save(f"{models}/pipeline")
-    spark.createDataFrame([(int(c), int(n), anomalous is not None and int(c) == anomalous)
-                           for c, n in sizes],
-                          "cluster_id int, size bigint, anomalous boolean") \
-        .write.mode("overwrite").parquet(f"{models}/clusters")
-    kmeans.flag_cluster(assigned, anomalous).write.mode("overwrite").parquet(out)
+    rows = kmeans.complete_readings(read_facts(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model, assigned = kmeans.fit_detector(rows)
+        sizes = [(r["prediction"], r["count"]) for r in kmeans.cluster_sizes(assigned).collect()]
+        anomalous = kmeans.smallest_cluster(sizes)
+        model.write().overwrite().save(f"{models}/pipeline")
+        spark.createDataFrame([(int(c), int(n), anomalous is not None and int(c) == anomalous)
+                               for c, n in sizes],
+                              "cluster_id int, size bigint, anomalous boolean") \
+            .write.mode("overwrite").parquet(f"{models}/clusters")
+        kmeans.flag_cluster(assigned, anomalous).write.mode("overwrite").parquet(out)
+    finally:
+        rows.unpersist()
     return spark.read.parquet(out).select(*ANOMALY_COLUMNS)
 
 

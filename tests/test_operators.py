@@ -135,7 +135,7 @@ def test_kmeans_flags_small_group(spark):
     frame.insert(0, "timestamp", pd.date_range("2024-03-01", periods=100, freq="s"))
     frame.insert(0, "subject_id", 1)
     df = spark.createDataFrame(frame)
-    _, assigned = kmeans.fit_detector(df)
+    _, assigned = kmeans.fit_detector(kmeans.complete_readings(df))
     sizes = [(r["prediction"], r["count"]) for r in kmeans.cluster_sizes(assigned).collect()]
     flags = kmeans.flag_cluster(assigned, kmeans.smallest_cluster(sizes)).orderBy("timestamp")
     assert [r["is_anomaly"] for r in flags.collect()] == [0] * 90 + [1] * 10
