@@ -146,31 +146,37 @@ def _key_hash(seed: int, keys: Sequence[str], salt=None):
 
 def fit_forest(rows: DataFrame, keys: Sequence[str] = ("subject_id", "timestamp"),
                columns: Sequence[str] = FACT_CHANNELS, num_trees: int = 100,
-               max_samples: int = 256, seed: int = 42) -> tuple[DataFrame, int]:
-    """Grow the trees; returns the node table and psi."""
+               max_samples: int = 256, seed: int = 42) -> tuple[pd.DataFrame, int]:
+    """Grow the trees; returns the node table (bounded by trees x nodes per tree) and psi."""
+    from pyspark import StorageLevel
+    from pyspark.sql import Window
+
     pool_size = num_trees * max_samples
     feats = [F.col(c).cast("double").alias(c) for c in columns]
+    # The pool is at most pool_size rows; it is kept so that it is drawn once.
     pool = (rows.select(*keys, *feats, _key_hash(seed, keys).alias("_h"))
-            .orderBy("_h", *keys).limit(pool_size))
-    n = pool.count()
-    psi = min(max_samples, n)
-    max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    trees = F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))).alias("tree_id")
-    per_tree = pool.select("*", trees).withColumn(
-        "_th", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("_h")))
-    from pyspark.sql import Window
-    pick = Window.partitionBy("tree_id").orderBy("_th", "_h")
-    samples = (per_tree.withColumn("_r", F.row_number().over(pick))
-               .where(F.col("_r") <= psi).drop("_r"))
-    cols = list(columns)
-
-    def grow(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["_th", "_h"], kind="mergesort")
-        tree_id = int(group["tree_id"].iloc[0])
-        nodes = grow_tree(group[cols].to_numpy(dtype=float), tree_id, seed, max_depth)
-        return pd.DataFrame(nodes, columns=[f.name for f in NODE_SCHEMA.fields])
-
-    nodes = samples.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)
+            .orderBy("_h", *keys).limit(pool_size).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        n = pool.count()
+        psi = min(max_samples, n)
+        max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
+        trees = F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))).alias("tree_id")
+        per_tree = pool.select("*", trees).withColumn(
+            "_th", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("_h")))
+        pick = Window.partitionBy("tree_id").orderBy("_th", "_h")
+        samples = (per_tree.withColumn("_r", F.row_number().over(pick))
+                   .where(F.col("_r") <= psi).drop("_r"))
+        cols = list(columns)
+
+        def grow(group: pd.DataFrame) -> pd.DataFrame:
+            group = group.sort_values(["_th", "_h"], kind="mergesort")
+            tree_id = int(group["tree_id"].iloc[0])
+            nodes = grow_tree(group[cols].to_numpy(dtype=float), tree_id, seed, max_depth)
+            return pd.DataFrame(nodes, columns=[f.name for f in NODE_SCHEMA.fields])
+
+        nodes = samples.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
+    finally:
+        pool.unpersist()
     return nodes, psi
 
 

@@ -85,10 +85,9 @@ def fit_and_score_forest(spark: SparkSession, facts: DataFrame, staging: str, se
         "subject_id", "timestamp", *[F.col(c).cast("double").alias(c) for c in FACT_CHANNELS])
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        nodes, psi = forest.fit_forest(rows, num_trees=num_trees, max_samples=max_samples,
-                                       seed=seed)
         # The node table is bounded by trees x (2 ** (depth + 1) - 1) rows.
-        node_table = nodes.toPandas()
+        node_table, psi = forest.fit_forest(rows, num_trees=num_trees,
+                                            max_samples=max_samples, seed=seed)
         model = forest.ForestModel.from_nodes(node_table, psi)
         rows.withColumn("_raw", forest.score_column(spark, model)) \
             .select("subject_id", "timestamp", "_raw").write.mode("overwrite").parquet(staging)

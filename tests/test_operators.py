@@ -98,10 +98,10 @@ def test_forest_identical_rows_flag_nothing(spark):
     df = spark.createDataFrame(pd.DataFrame(rows, columns=["subject_id", "timestamp"]
                                             + kmeans.FACT_CHANNELS))
     nodes, psi = forest.fit_forest(df, num_trees=10)
-    model = forest.ForestModel.from_nodes(nodes.toPandas(), psi)
+    model = forest.ForestModel.from_nodes(nodes, psi)
     scores = model.raw_scores(np.full((5, 11), 1.5))
     assert np.allclose(scores, scores[0])
-    assert psi == 256 and len(nodes.toPandas()) == 10
+    assert psi == 256 and len(nodes) == 10
 
 
 def test_forest_flags_planted_outliers(spark):
@@ -114,7 +114,7 @@ def test_forest_flags_planted_outliers(spark):
     frame.insert(0, "subject_id", 1)
     df = spark.createDataFrame(frame)
     nodes, psi = forest.fit_forest(df, num_trees=50, seed=42)
-    model = forest.ForestModel.from_nodes(nodes.toPandas(), psi)
+    model = forest.ForestModel.from_nodes(nodes, psi)
     raw = model.raw_scores(values)
     offset = float(np.percentile(raw, 10))
     flagged = raw - offset < 0
@@ -122,10 +122,8 @@ def test_forest_flags_planted_outliers(spark):
     assert abs(flagged.mean() - 0.1) < 0.02
     # Same seed, same input: the same forest.
     again, _ = forest.fit_forest(df, num_trees=50, seed=42)
-    pd.testing.assert_frame_equal(nodes.toPandas().sort_values(["tree_id", "node_id"])
-                                  .reset_index(drop=True),
-                                  again.toPandas().sort_values(["tree_id", "node_id"])
-                                  .reset_index(drop=True))
+    pd.testing.assert_frame_equal(nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True),
+                                  again.sort_values(["tree_id", "node_id"]).reset_index(drop=True))
 
 
 def test_kmeans_flags_small_group(spark):
