@@ -182,3 +182,63 @@ def test_forest_job_flags_a_tenth(spark, data_dir):
     assert abs(share - 0.1) < 0.01
     scored = streams.stream_score(spark, os.path.join(data_dir, "sf0.01"))
     assert abs(scored.agg({"is_anomaly": "avg"}).first()[0] - 0.1) < 0.02
+
+
+def test_channel_quantiles_within_rank_error(spark, data_dir):
+    import numpy as np
+
+    folder = os.path.join(data_dir, "sf0.01")
+    facts_pd = pd.read_parquet(os.path.join(folder, "activity_facts.parquet")) \
+        .drop_duplicates(["subject_id", "timestamp"])
+    for row in facts.channel_quantiles_approx(spark, folder).collect():
+        values = np.sort(facts_pd[row["channel"]].dropna().to_numpy())
+        n = len(values)
+        assert row["n"] == n
+        previous = -np.inf
+        for q, name in ((0.01, "p01"), (0.05, "p05"), (0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            v = row[name]
+            assert v in set(values) and v >= previous
+            low = np.searchsorted(values, v, side="left") + 1
+            high = np.searchsorted(values, v, side="right")
+            assert low - 0.01 * n <= q * n <= high + 0.01 * n
+            previous = v
+
+
+def test_distinct_sensors_close_to_exact(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    approx = {(r["room"], r["day"]): r["sensors"]
+              for r in home.daily_distinct_sensors_approx(spark, folder).collect()}
+    from carelytics.functions.messages import normalised_room
+    from pyspark.sql import functions as F
+
+    exact = (home.decode_events(spark, folder)
+             .where("event_time IS NOT NULL AND room IS NOT NULL AND sensor_id IS NOT NULL")
+             .groupBy(normalised_room(F.col("room")).alias("room"),
+                      F.to_date("event_time").alias("day"))
+             .agg(F.count_distinct("sensor_id").alias("n")).collect())
+    assert len(exact) == len(approx)
+    for r in exact:
+        got = approx[(r["room"], r["day"])]
+        assert abs(got - r["n"]) <= (1 if r["n"] < 20 else 0.05 * r["n"])
+
+
+def test_inactivity_gaps_match_pandas(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    msgs = _messages(data_dir).drop_duplicates("value")
+    times = collections.defaultdict(set)
+    for text in msgs.value:
+        reason, obj = _brute_decode(text)
+        if reason is None and isinstance(obj.get("sensor_id"), str) and isinstance(obj.get("data"), dict):
+            ts = obj.get("timestamp")
+            when = pd.to_datetime(ts, utc=True, errors="coerce") if isinstance(ts, str) else pd.NaT
+            if pd.notna(when) and obj["data"].get("motion_detected") is True:
+                times[obj["sensor_id"]].add(when.tz_localize(None))
+    want = set()
+    for sensor, ts in times.items():
+        ordered = sorted(ts)
+        for a, b in zip(ordered, ordered[1:]):
+            if (b - a).total_seconds() > 6 * 3600:
+                want.add((sensor, a, b))
+    got = {(r["sensor_id"], pd.Timestamp(r["gap_start"]), pd.Timestamp(r["gap_end"]))
+           for r in home.home_inactivity_alerts(spark, folder).collect()}
+    assert got == want
