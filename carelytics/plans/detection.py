@@ -125,3 +125,18 @@ def forest_anomaly_detection(spark: SparkSession, folder: str, output: str | Non
     save_forest(spark, model, models)
     scored.select(*ANOMALY_COLUMNS).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*ANOMALY_COLUMNS)
+
+
+# --- Reference SQL -----------------------------------------------------------
+
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in FACT_CHANNELS)
+
+SCALE_FEATURES_SQL = f"""
+WITH f AS (SELECT * FROM (SELECT DISTINCT ON (subject_id, timestamp) * FROM activity_facts)
+           WHERE {_COMPLETE}),
+s AS (SELECT {", ".join(f"stddev_samp({c}) AS s_{c}" for c in FACT_CHANNELS)} FROM f)
+SELECT subject_id, timestamp,
+       [{", ".join(f"CASE WHEN s_{c} IS NULL OR s_{c} = 0 THEN 0.0 ELSE {c} / s_{c} END"
+                   for c in FACT_CHANNELS)}] AS features
+FROM f, s
+"""

@@ -49,6 +49,7 @@ WITH_SQL = [
     (warehouse.load_activity_facts, warehouse.LOAD_ACTIVITY_FACTS_SQL),
     (warehouse.reload_subject_facts, warehouse.RELOAD_SUBJECT_FACTS_SQL),
     (warehouse.load_dimensions, warehouse.LOAD_DIMENSIONS_SQL),
+    (detection.scale_features, detection.SCALE_FEATURES_SQL),
 ]
 
 
