@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carelytics.operators import forest, kmeans
 from carelytics.schemas import ANOMALY_TABLE, FACT_CHANNELS
-from carelytics.session import table_path
+from carelytics.session import model_location, table_path
 from carelytics.sources.tables import read_facts
 
 ANOMALY_COLUMNS = ["subject_id", "timestamp", "is_anomaly", "anomaly_score"]
@@ -50,7 +50,7 @@ def kmeans_anomaly_detection(spark: SparkSession, folder: str, output: str | Non
     fitted pipeline in ``<model_dir>/clusters``.
     """
     out = output or table_path(spark, ANOMALY_TABLE)
-    models = model_dir or table_path(spark, "models/kmeans")
+    models = model_dir or model_location(spark, "kmeans", f"{folder}/activity_facts.parquet")
     rows = kmeans.complete_readings(read_facts(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model, assigned = kmeans.fit_detector(rows)
@@ -118,7 +118,7 @@ def forest_anomaly_detection(spark: SparkSession, folder: str, output: str | Non
                              model_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Whole forest job: fit, score every complete reading, flag the lowest tenth, store."""
     out = output or table_path(spark, ANOMALY_TABLE)
-    models = model_dir or table_path(spark, "models/iforest")
+    models = model_dir or model_location(spark, "iforest", f"{folder}/activity_facts.parquet")
     # Raw training scores are kept next to the model (replaced on every fit).
     staging = f"{models}/training_scores"
     model, scored = fit_and_score_forest(spark, read_facts(spark, folder), staging, seed=seed)

@@ -100,6 +100,12 @@ def stream_location(spark: SparkSession, job: str, source: str) -> str:
     return f"{checkpoint_dir(spark)}/streams/{job}-{key}"
 
 
+def model_location(spark: SparkSession, model: str, source: str) -> str:
+    """Folder of a model fitted on one input table, under the warehouse."""
+    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    return f"{warehouse_dir(spark)}/models/{model}-{key}"
+
+
 def stream_output(spark: SparkSession, job: str, source: str) -> str:
     """Output table folder of one streaming job over one input."""
     key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
