@@ -243,3 +243,10 @@ def test_inactivity_gaps_match_pandas(spark, data_dir):
     got = {(r["sensor_id"], pd.Timestamp(r["gap_start"]), pd.Timestamp(r["gap_end"]))
            for r in home.home_inactivity_alerts(spark, folder).collect()}
     assert got == want
+
+
+def test_stream_metrics_with_lateness_bound(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    # A bound longer than the table's whole time span keeps every reading.
+    bounded = streams.stream_fact_metrics(spark, folder, max_lateness="60 days")
+    assert diff(bounded, facts.STREAM_FACT_METRICS_SQL, folder) is None
