@@ -188,6 +188,7 @@ def test_timestamps_follow_line_order(spark):
 def test_subject_and_output_names(spark):
     from carelytics.functions.paths import processed_name, subject_from_name
 
+    # Made-up file names covering raw, processed and non-matching forms.
     names = ["rec_subject12.log", "rec_subject12_processed.csv", "processed_rec_subject12.csv",
              "subjectdir/other.log", "a/rec_Subject3.log", "x_subject_4.log", "landing/d/rec_subject5.log"]
     df = spark.createDataFrame([(n,) for n in names], "path string")
@@ -199,6 +200,7 @@ def test_subject_and_output_names(spark):
 
 
 def test_log_parsing_edge_cases(spark):
+    # Made-up log lines for the test, several deliberately malformed.
     tail = " ".join(["1"] * 22)
     lines = [("a.log", 0, "1.5  2 NaN x\r"), ("a.log", 1, "\t1\t2e3 -4.0  "),
              ("a.log", 2, ""), ("a.log", 3, f"9 {tail} 6 junk"), ("a.log", 4, f"9 {tail} 6.0")]
