@@ -106,3 +106,18 @@ def read_landed_lines(spark: SparkSession, root: str, glob: str = "*.log") -> Da
     return (raw.join(offsets.select("path", "_block", "_first", "_offset"), ["path", "_block"])
             .select("path", (F.col("_id") - F.col("_first") + F.col("_offset")).alias("line_no"),
                     "line"))
+
+
+def read_logs(spark: SparkSession, root: str, split: str = "whitespace",
+              glob: str = "*.log") -> DataFrame:
+    """Parsed rows of the log files under ``root``: path, line_no, 23 channels, label.
+
+    ``split='space'`` splits on each single space as a fixed-schema CSV
+    reader does; ``split='whitespace'`` splits on runs of white space.
+    """
+    lines = read_landed_lines(spark, root, glob)
+    if split == "space":
+        return parse_single_space(lines)
+    if split == "whitespace":
+        return parse_whitespace(lines)
+    raise ValueError(f"unknown split: {split}")

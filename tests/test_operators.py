@@ -259,6 +259,10 @@ def test_landed_text_files_keep_line_numbers(spark, scratch):
     assert set(got) == set(expected)
     for name, lines in expected.items():
         assert got[name] == dict(enumerate(lines))
+    from carelytics.sources.logs import read_logs
+
+    parsed = read_logs(spark, root, split="space").where("path LIKE '%subject2.log'")
+    assert sorted(r["chest_acc_x"] for r in parsed.collect()) == [float(i) for i in range(7)]
 
 
 def test_plans_spread_hot_subjects_and_avoid_row_udfs(spark, data_dir):
