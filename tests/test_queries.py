@@ -250,3 +250,7 @@ def test_stream_metrics_with_lateness_bound(spark, data_dir):
     # A bound longer than the table's whole time span keeps every reading.
     bounded = streams.stream_fact_metrics(spark, folder, max_lateness="60 days")
     assert diff(bounded, facts.STREAM_FACT_METRICS_SQL, folder) is None
+    climate = streams.home_room_climate_hourly(spark, folder, max_lateness="60 days")
+    batch = home.home_room_climate_hourly_batch(spark, folder)
+    assert climate.count() == batch.count()
+    assert climate.join(batch, ["room", "hour_start", "temperature_readings"]).count() == batch.count()
