@@ -254,3 +254,21 @@ def test_stream_metrics_with_lateness_bound(spark, data_dir):
     batch = home.home_room_climate_hourly_batch(spark, folder)
     assert climate.count() == batch.count()
     assert climate.join(batch, ["room", "hour_start", "temperature_readings"]).count() == batch.count()
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = recordings.rolling_trailing(spark, folder).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = recordings.rolling_trailing(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    key = lambda r: (r["subject_id"], r["line_no"])
+    assert len(few) == len(many)
+    for a, b in zip(sorted(few, key=key), sorted(many, key=key)):
+        assert key(a) == key(b) and a["activity_label"] == b["activity_label"]
+        for c in ("chest_acc_x_mean", "chest_acc_y_std", "ankle_gyro_z_max"):
+            assert (a[c] is None and b[c] is None) or abs(a[c] - b[c]) <= 1e-9 * max(1.0, abs(a[c]))
