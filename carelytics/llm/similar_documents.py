@@ -148,20 +148,24 @@ def _groups(hashes: np.ndarray, offsets: np.ndarray, first: np.ndarray, lengths:
     return mix(prefix + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
+def _item_ids(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Id of each text's whole set."""
+    return mix(_sum_by_text(mix(hashes + np.uint64(2)), offsets)).view(np.int64)
+
+
 def _items(marks_of: Callable[[], np.ndarray], percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = marks_of()
         for batch in batches:
             for row, end, hashes, offsets in shingle_sets(batch.column("text")):
                 first, lengths = _prefixes(hashes, offsets, marks, percent)
-                item = mix(_sum_by_text(mix(hashes + np.uint64(2)), offsets)).view(np.int64)
                 doc = np.repeat(np.arange(end - row), np.diff(offsets))
                 odd = np.bincount(doc * SKETCH_BITS + (hashes & np.uint64(SKETCH_BITS - 1)).astype(np.int64),
                                   minlength=(end - row) * SKETCH_BITS).astype(np.uint8) & 1
                 sketches = np.packbits(odd).reshape(end - row, SKETCH_BITS // 8)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, end - row), batch.column("doc_key").slice(row, end - row),
-                     pa.array(np.diff(offsets).astype(np.int64)), pa.array(item),
+                     pa.array(np.diff(offsets).astype(np.int64)), pa.array(_item_ids(hashes, offsets)),
                      pa.array(_groups(hashes, offsets, first, lengths)),
                      pa.array([x.tobytes() for x in sketches], pa.binary())],
                     ["doc_id", "doc_key", "n_shingles", "item", "prefix_group", "sketch"])
@@ -206,7 +210,10 @@ def _postings(marks_of: Callable[[], np.ndarray], percent: int, parts: int):
 
 
 def _meetings(table: pa.Table) -> pa.Table:
-    """Groups that share a prefix shingle with another group."""
+    """Groups that share a prefix shingle with another group.
+
+    Shingles that bring the same groups together are one meeting.
+    """
     rows = table.to_pylist()
     shingles = np.concatenate([unpack(r["shingles"], r["n"], np.uint64, True) for r in rows])
     groups = np.concatenate([unpack(r["groups"], r["n_groups"], np.int64)[unpack(r["owners"], r["n"], np.uint32)]
@@ -215,9 +222,14 @@ def _meetings(table: pa.Table) -> pa.Table:
     shingles, groups = shingles[order], groups[order]
     new = np.concatenate([[True], (shingles[1:] != shingles[:-1]) | (groups[1:] != groups[:-1])])
     shingles, groups = shingles[new], groups[new]
-    same = shingles[1:] == shingles[:-1]
-    shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-    return pa.table([pa.array(shingles[shared].view(np.int64)), pa.array(groups[shared])], names=["meeting", "prefix_group"])
+    edges = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1], [True]]))
+    sizes = np.diff(edges)
+    meeting = mix(_sum_by_text(mix(groups.view(np.uint64) + np.uint64(3)), edges))
+    several = np.flatnonzero(sizes > 1)
+    meeting, once = np.unique(meeting[several], return_index=True)
+    kept = several[once]
+    return pa.table([pa.array(np.repeat(meeting.view(np.int64), sizes[kept])),
+                     pa.array(groups[ranges(edges[kept], sizes[kept])])], names=["meeting", "prefix_group"])
 
 
 def _close_enough(percent: int):
@@ -239,13 +251,12 @@ def _close_enough(percent: int):
     return run
 
 
-def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, end, hashes, offsets in shingle_sets(batch.column("text")):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_key").slice(row, end - row),
-                 pa.array([hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())],
-                ["doc_key", "shingles"])
+def _item_sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for _, _, hashes, offsets in shingle_sets(batch.column("text")):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(_item_ids(hashes, offsets)),
+             pa.array([hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())],
+            ["item", "shingles"])
 
 
 def _verify(percent: int):
@@ -265,6 +276,7 @@ def _links(pairs: DataFrame, items: DataFrame, keyed: DataFrame, percent: int) -
     """Pairs of items (``a`` < ``b``) that reach the similarity."""
     side = lambda x: items.select(F.col("item").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
     close = compute_once(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_close_enough(percent), "a long, b long"))
+    # one document stands for each item that a pair needs
     wanted = close.select(F.explode(F.array("a", "b")).alias("item")).distinct().join(items.select("item", "doc_key"), "item")
     # a table of bits, two megabytes at most, spares the shuffle most texts that no pair needs
     slot = F.pmod(F.col("doc_key"), F.lit(1 << CANDIDATE_BITS))
@@ -279,10 +291,9 @@ def _links(pairs: DataFrame, items: DataFrame, keyed: DataFrame, percent: int) -
             slot = batch.column("doc_key").to_numpy() & ((1 << CANDIDATE_BITS) - 1)
             batch = batch.filter(pa.array((bits.value[slot >> 6] >> (slot & 63)) & 1 == 1))
             if len(batch):
-                yield from _sets_of([batch])
+                yield from _item_sets(batch)
 
-    sets = compute_once(keyed.mapInArrow(needed, "doc_key long, shingles binary").join(wanted, "doc_key")
-                        .dropDuplicates(["item"]).select("item", "shingles"))
+    sets = keyed.mapInArrow(needed, "item long, shingles binary")
     return (close.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .mapInArrow(_verify(percent), "a long, b long"))
 
@@ -318,7 +329,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # members of one group share its whole prefix: the group is a meeting of its own
     within = items.groupBy("prefix_group").count().where("count > 1").select(
         F.col("prefix_group").alias("meeting"), "prefix_group")
-    met = compute_once(meetings.union(within).join(items.select("prefix_group", "item", "n"), "prefix_group")
+    met = compute_once(meetings.union(within).distinct().join(items.select("prefix_group", "item", "n"), "prefix_group")
                        .select("meeting", "item", "n"))
     sizes_fit = lambda a, b: (100 * F.least(a, b) >= percent * F.greatest(a, b))
     pivots = met.groupBy("meeting").agg(F.min(F.struct("item", "n")).alias("pivot"))
