@@ -24,7 +24,7 @@ OBJECTIONS = {
     "capitals": ("n_capitals", "word_chars", 0.3),
     "exclamations": ("n_exclamations", "n_words", 0.3),
     "repeated_words": ("n_repeat_words", "n_words", 0.2),
-    "repeated_lines": ("n_dup_lines", "n_lines", 0.3),
+    "repeated_lines": ("n_dup_lines", "n_lines", 0.5),
     "digits": ("n_digits", "word_chars", 0.3),
     "long_words": ("word_chars", "n_words", 15.0),
 }
