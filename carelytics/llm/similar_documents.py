@@ -8,9 +8,9 @@ its prefix once.  Groups that meet at a shingle are expanded into their items,
 and the items are verified on their whole sets.
 
 A group of copies would bring all pairs of its members.  Only links that join
-components matter, so items that meet are first compared with one pivot, and
-then only where they still are in different components.  No pair between
-components is left out.
+components matter, so items that meet are first compared with one pivot, then
+with a few more, and last with every item that still is in another component.
+No pair between components is left out.
 """
 
 from __future__ import annotations
@@ -28,12 +28,13 @@ from carelytics.llm.wordhash import STEP, hash_runs, hash_words, mix, pack, rang
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-FREQUENT_BITS = 25
-FREQUENT_SHINGLES = 1 << 20
+FREQUENT_BITS = 27
+FREQUENT_SHINGLES = 1 << 22
 FREQUENT_FROM = 8
 SHINGLES_PER_BLOCK = 1 << 21
 SKETCH_BITS = 2048
 CANDIDATE_BITS = 24
+MORE_PIVOTS = 8
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -113,16 +114,17 @@ def _most_frequent(keep: int):
 def frequent_shingles(docs: DataFrame, parts: int) -> np.ndarray:
     """A table of bits that marks the shingles of most documents.
 
-    All shingles are counted; the driver receives the million most frequent at
-    most, four bytes each.  The marks only decide which shingles come last in
+    All shingles are counted; the driver receives the four million most
+    frequent at most, four bytes each.  The marks only decide which shingles come last in
     a prefix, never which documents are compared.
     """
     counted = docs.select("text").mapInArrow(_count_blocks(parts), "part int, n long, buckets binary, counts binary")
     top = counted.groupBy("part").applyInArrow(_most_frequent(max(1, FREQUENT_SHINGLES // parts)), "buckets binary")
-    marks = np.zeros(1 << FREQUENT_BITS, bool)
-    for row in top.collect():
-        marks[np.frombuffer(row.buckets, np.uint32) >> np.uint32(32 - FREQUENT_BITS)] = True
-    return np.packbits(marks)
+    marks = np.zeros(1 << (FREQUENT_BITS - 3), np.uint8)
+    for row in top.toLocalIterator():
+        bucket = np.frombuffer(row.buckets, np.uint32) >> np.uint32(32 - FREQUENT_BITS)
+        np.bitwise_or.at(marks, bucket >> 3, np.uint8(128) >> (bucket & 7).astype(np.uint8))
+    return marks
 
 
 def _prefixes(hashes: np.ndarray, offsets: np.ndarray, marks: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -332,19 +334,30 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     met = compute_once(meetings.union(within).distinct().join(items.select("prefix_group", "item", "n"), "prefix_group")
                        .select("meeting", "item", "n"))
     sizes_fit = lambda a, b: (100 * F.least(a, b) >= percent * F.greatest(a, b))
-    pivots = met.groupBy("meeting").agg(F.min(F.struct("item", "n")).alias("pivot"))
-    to_pivot = (met.join(pivots, "meeting").where((F.col("item") > F.col("pivot.item")) & sizes_fit(F.col("n"), F.col("pivot.n")))
-                .select(F.col("pivot.item").alias("a"), F.col("item").alias("b")).distinct())
-    links = compute_once(_links(to_pivot, items, keyed, percent))
-    placed = compute_once(met.join(connected_components(links).withColumnRenamed("node", "item"), "item", "left")
-                          .withColumn("component", F.coalesce("component", "item")))
-    mixed = placed.groupBy("meeting").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_ = placed.join(mixed, "meeting", "left_semi")
-    a, b = open_.alias("a"), open_.alias("b")
+
+    def to_pivots(placed: DataFrame, number: int) -> DataFrame:
+        """Pairs of items with pivots of their meetings, in other components so far."""
+        pivots = placed.groupBy("meeting").agg(*[
+            F.min(F.struct(F.xxhash64("item", F.lit(i)).alias("x"), "item", "n", "component")).alias(f"p{i}")
+            for i in range(number)]).select("meeting", F.explode(F.array(*[f"p{i}" for i in range(number)])).alias("pivot"))
+        return (placed.join(pivots, "meeting")
+                .where((F.col("component") != F.col("pivot.component")) & sizes_fit(F.col("n"), F.col("pivot.n")))
+                .select(F.least("pivot.item", "item").alias("a"), F.greatest("pivot.item", "item").alias("b")).distinct())
+
+    def still_open(links: DataFrame) -> DataFrame:
+        """Meetings of several components, each item with its component."""
+        placed = (met.join(connected_components(links).withColumnRenamed("node", "item"), "item", "left")
+                  .withColumn("component", F.coalesce("component", "item")))
+        mixed = placed.groupBy("meeting").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+        return compute_once(placed.join(mixed, "meeting", "left_semi"))
+
+    links = compute_once(_links(to_pivots(met.withColumn("component", F.col("item")), 1), items, keyed, percent))
+    links = compute_once(links.union(_links(to_pivots(still_open(links), MORE_PIVOTS), items, keyed, percent)))
+    rest = still_open(links)
+    a, b = rest.alias("a"), rest.alias("b")
     across = (a.join(b, (F.col("a.meeting") == F.col("b.meeting")) & (F.col("a.item") < F.col("b.item"))
                      & (F.col("a.component") != F.col("b.component")) & sizes_fit(F.col("a.n"), F.col("b.n")))
-              .select(F.col("a.item").alias("a"), F.col("b.item").alias("b")).distinct()
-              .join(to_pivot, ["a", "b"], "left_anti"))
+              .select(F.col("a.item").alias("a"), F.col("b.item").alias("b")).distinct())
     links = links.union(_links(across, items, keyed, percent))
     whole = connected_components(links).withColumnRenamed("node", "item")
     members = compute_once(items.select("item", "doc_id").join(whole, "item", "left")
