@@ -143,7 +143,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that ``judge_documents`` would keep, as whole rows."""
     measured = measure(docs.select(F.struct(*docs.columns).alias("doc"), "text"))
-    return measured.where(~base_failed() & (learn(measured.drop("doc")) >= 0.5)).select("doc.*")
+    good = ~base_failed() & (learn(measured.drop("doc")) >= 0.5)
+    # not a filter: Spark would move it below the measures and repeat their steps for every word
+    return measured.select(F.inline(F.when(good, F.array("doc"))))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelytics.llm.components import connected_components
@@ -127,13 +127,17 @@ def frequent_shingles(docs: DataFrame, parts: int) -> np.ndarray:
     return marks
 
 
+def _late(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """1 for shingles marked as frequent, else 0."""
+    bucket = (hashes >> np.uint64(64 - FREQUENT_BITS)).astype(np.int64)
+    return (marks[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8)) & 1
+
+
 def _prefixes(hashes: np.ndarray, offsets: np.ndarray, marks: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Prefix of every set (as ascending positions by text) and its length."""
     sizes = np.diff(offsets)
-    bucket = (hashes >> np.uint64(64 - FREQUENT_BITS)).astype(np.int64)
-    late = (marks[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8)) & 1
     doc = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.argsort(doc * 2 + late, kind="stable")
+    order = np.argsort(doc * 2 + _late(hashes, marks), kind="stable")
     lengths = np.where(sizes > 0, sizes - (sizes * percent + 99) // 100 + 1, 0)
     place = np.arange(len(hashes)) - np.repeat(offsets[:-1], sizes)
     return order[place < np.repeat(lengths, sizes)], lengths
@@ -165,12 +169,13 @@ def _items(marks_of: Callable[[], np.ndarray], percent: int):
                 odd = np.bincount(doc * SKETCH_BITS + (hashes & np.uint64(SKETCH_BITS - 1)).astype(np.int64),
                                   minlength=(end - row) * SKETCH_BITS).astype(np.uint8) & 1
                 sketches = np.packbits(odd).reshape(end - row, SKETCH_BITS // 8)
+                rare = np.bincount(doc, _late(hashes, marks) == 0, end - row).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, end - row), batch.column("doc_key").slice(row, end - row),
-                     pa.array(np.diff(offsets).astype(np.int64)), pa.array(_item_ids(hashes, offsets)),
+                     pa.array(np.diff(offsets).astype(np.int64)), pa.array(rare), pa.array(_item_ids(hashes, offsets)),
                      pa.array(_groups(hashes, offsets, first, lengths)),
                      pa.array([x.tobytes() for x in sketches], pa.binary())],
-                    ["doc_id", "doc_key", "n_shingles", "item", "prefix_group", "sketch"])
+                    ["doc_id", "doc_key", "n_shingles", "n_rare", "item", "prefix_group", "sketch"])
     return run
 
 
@@ -319,10 +324,10 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     marks_of = lambda: marks.value
     rows = compute_once(keyed.mapInArrow(
         _items(marks_of, percent),
-        "doc_id long, doc_key long, n_shingles long, item long, prefix_group long, sketch binary"))
+        "doc_id long, doc_key long, n_shingles long, n_rare long, item long, prefix_group long, sketch binary"))
     some = rows.where("n_shingles > 0")
     items = compute_once(some.groupBy("item").agg(
-        F.min("doc_id").alias("doc_id"), F.min("doc_key").alias("doc_key"), F.max("n_shingles").alias("n"),
+        F.min("doc_id").alias("doc_id"), F.min("doc_key").alias("doc_key"), F.max("n_shingles").alias("n"), F.min("n_rare").alias("n_rare"),
         F.min("prefix_group").alias("prefix_group"), F.min("sketch").alias("sketch")))
     meetings = (keyed.select("text").mapInArrow(
         _postings(marks_of, percent, parts),
@@ -331,29 +336,33 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # members of one group share its whole prefix: the group is a meeting of its own
     within = items.groupBy("prefix_group").count().where("count > 1").select(
         F.col("prefix_group").alias("meeting"), "prefix_group")
-    met = compute_once(meetings.union(within).distinct().join(items.select("prefix_group", "item", "n"), "prefix_group")
-                       .select("meeting", "item", "n"))
+    met = compute_once(meetings.union(within).distinct().join(items.select("prefix_group", "item", "n", "n_rare"), "prefix_group")
+                       .select("meeting", "item", "n", "n_rare").withColumn("component", F.col("item")))
     sizes_fit = lambda a, b: (100 * F.least(a, b) >= percent * F.greatest(a, b))
 
-    def to_pivots(placed: DataFrame, number: int) -> DataFrame:
+    # what many copies were made from has the fewest shingles of its own, and links with most of them
+    original = F.struct((F.col("n_rare") / F.col("n")).alias("x"), "item", "n", "component")
+    any_other = lambda i: F.struct(F.xxhash64("item", F.lit(i)).alias("x"), "item", "n", "component")
+
+    def to_pivots(placed: DataFrame, ranks: list[Column]) -> DataFrame:
         """Pairs of items with pivots of their meetings, in other components so far."""
-        pivots = placed.groupBy("meeting").agg(*[
-            F.min(F.struct(F.xxhash64("item", F.lit(i)).alias("x"), "item", "n", "component")).alias(f"p{i}")
-            for i in range(number)]).select("meeting", F.explode(F.array(*[f"p{i}" for i in range(number)])).alias("pivot"))
-        return (placed.join(pivots, "meeting")
+        names = [f"p{i}" for i in range(len(ranks))]
+        pivots = placed.groupBy("meeting").agg(*[F.min(rank).alias(name) for name, rank in zip(names, ranks, strict=True)])
+        return (placed.join(pivots.select("meeting", F.explode(F.array(*names)).alias("pivot")), "meeting")
                 .where((F.col("component") != F.col("pivot.component")) & sizes_fit(F.col("n"), F.col("pivot.n")))
                 .select(F.least("pivot.item", "item").alias("a"), F.greatest("pivot.item", "item").alias("b")).distinct())
 
-    def still_open(links: DataFrame) -> DataFrame:
+    def still_open(placed: DataFrame, links: DataFrame) -> DataFrame:
         """Meetings of several components, each item with its component."""
-        placed = (met.join(connected_components(links).withColumnRenamed("node", "item"), "item", "left")
+        placed = (placed.drop("component").join(connected_components(links).withColumnRenamed("node", "item"), "item", "left")
                   .withColumn("component", F.coalesce("component", "item")))
         mixed = placed.groupBy("meeting").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
         return compute_once(placed.join(mixed, "meeting", "left_semi"))
 
-    links = compute_once(_links(to_pivots(met.withColumn("component", F.col("item")), 1), items, keyed, percent))
-    links = compute_once(links.union(_links(to_pivots(still_open(links), MORE_PIVOTS), items, keyed, percent)))
-    rest = still_open(links)
+    links = compute_once(_links(to_pivots(met, [original]), items, keyed, percent))
+    rest = still_open(met, links)
+    links = compute_once(links.union(_links(to_pivots(rest, [any_other(i) for i in range(MORE_PIVOTS)]), items, keyed, percent)))
+    rest = still_open(rest, links)
     a, b = rest.alias("a"), rest.alias("b")
     across = (a.join(b, (F.col("a.meeting") == F.col("b.meeting")) & (F.col("a.item") < F.col("b.item"))
                      & (F.col("a.component") != F.col("b.component")) & sizes_fit(F.col("a.n"), F.col("b.n")))
