@@ -55,12 +55,14 @@ class LanguageModels:
 
     def __init__(self, samples: dict[str, list[str]]) -> None:
         self.languages = sorted(samples)
+        if not samples:
+            return
         codes = [np.concatenate([np.zeros(ORDER - 1, np.uint32), *[np.append(letters(t), np.zeros(ORDER, np.uint32))
                                                                    for t in samples[x]]]) for x in self.languages]
         self.hashes: list[np.ndarray] = []
         self.log_p: list[np.ndarray] = []
         self.log_back: list[np.ndarray] = []
-        self.floor = -np.log(max(2, len(np.unique(np.concatenate(codes)))) + 1) if codes else -1.0
+        self.floor = -np.log(max(2, len(np.unique(np.concatenate(codes)))) + 1)
         lower: tuple[np.ndarray, np.ndarray] | None = None
         for size in range(1, ORDER + 1):
             grams, context, suffix, counts = self._counts(codes, size)
