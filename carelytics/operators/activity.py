@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from carelytics.functions.numbers import seconds_between
 from carelytics.functions.timebuckets import bucket_start
-from carelytics.operators.joins import bounded_broadcast
 from carelytics.operators.rolling import rolling
 from carelytics.schemas import CHANNEL_SENSOR, FACT_CHANNELS, FACT_COLUMNS
 
@@ -44,7 +43,7 @@ def activity_features(facts: DataFrame) -> DataFrame:
 def with_activity_names(facts: DataFrame, activities: DataFrame,
                         extra: Sequence[str] = ()) -> DataFrame:
     """Inner join of facts to the activity dimension on activity_id = activity_type_id."""
-    dim = bounded_broadcast(activities.select(
+    dim = (activities.select(
         F.col("activity_type_id").alias("_type_id"), "activity_name", *extra))
     return (facts.join(dim, facts["activity_id"] == dim["_type_id"], "inner")
             .drop("_type_id"))
@@ -69,7 +68,7 @@ def sensor_performance(facts: DataFrame, activities: DataFrame,
 
 
 def facts_with_subjects(facts: DataFrame, subjects: DataFrame) -> DataFrame:
-    dim = bounded_broadcast(subjects.select(
+    dim = (subjects.select(
         "subject_id", "age", "gender", "height", "weight", "medical_history"))
     return facts.join(dim, "subject_id", "inner").select(
         *FACT_COLUMNS, "age", "gender", "height", "weight", "medical_history")
@@ -113,7 +112,7 @@ def slice_by_sensor(facts: DataFrame, sensors: DataFrame) -> DataFrame:
                        F.max("hi").alias("max_value"))
                   .where(F.col("value_count") > 0)
                   .withColumn("mean_value", F.col("_sum") / F.col("value_count")))
-    dim = bounded_broadcast(sensors.select("sensor_id", "sensor_location", "sensor_type", "units"))
+    dim = (sensors.select("sensor_id", "sensor_location", "sensor_type", "units"))
     return per_sensor.join(dim, "sensor_id", "inner").select(
         "sensor_id", "sensor_location", "sensor_type", "units", "value_count",
         "mean_value", "min_value", "max_value")
@@ -228,5 +227,6 @@ def rolling_channel_features(facts: DataFrame, preceding: int, full_frames_only:
         rolled = rolled.withColumns({
             name: F.when(F.col(f"{src}__n") == full, F.col(name))
             for name, _, src in stats})
-        rolled = rolled.dropna(subset=out_cols)
+        # a frame that holds NaN is complete, so only missing statistics drop a row
+        rolled = rolled.where(" AND ".join(f"{name} IS NOT NULL" for name in out_cols))
     return rolled.select("subject_id", "timestamp", *out_cols)

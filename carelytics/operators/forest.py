@@ -35,9 +35,8 @@ from pyspark.sql import types as T
 from carelytics.schemas import FACT_CHANNELS
 
 EULER_GAMMA = 0.5772156649
-# Above this many readings the offset comes from a quantile sketch
-# (rank error below n / 1e6) instead of an exact percentile.
-EXACT_OFFSET_MAX_ROWS = 10_000_000
+# Ranks of the sketch that brackets the offset are right to one in so many.
+OFFSET_ACCURACY = 10_000
 
 NODE_SCHEMA = T.StructType([
     T.StructField("tree_id", T.IntegerType()),
@@ -133,7 +132,11 @@ class ForestModel:
             node = np.where(inner, step, node)
         path = self.depth[tree_rows, node] + average_path_length(self.size[tree_rows, node])
         norm = float(average_path_length(np.array([self.psi]))[0]) or 1.0
-        return -np.power(2.0, -path.mean(axis=0) / norm)
+        # added up tree by tree, so that a reading's score doesn't depend on its batch
+        total = np.zeros(len(x))
+        for tree in path:
+            total += tree
+        return -np.power(2.0, -total / len(path) / norm)
 
     def to_json(self) -> str:
         return json.dumps({"psi": self.psi, "offset": self.offset, "columns": list(self.columns)})
@@ -153,8 +156,11 @@ def fit_forest(rows: DataFrame, keys: Sequence[str] = ("subject_id", "timestamp"
 
     pool_size = num_trees * max_samples
     feats = [F.col(c).cast("double").alias(c) for c in columns]
+    hashed = rows.select(*keys, *feats, _key_hash(seed, keys).alias("_h"))
     # The pool is at most pool_size rows; it is kept so that it is drawn once.
-    pool = (rows.select(*keys, *feats, _key_hash(seed, keys).alias("_h"))
+    # Hashes are even, so a limit on them leaves about twice the pool to sort.
+    share = min(1.0, 2 * pool_size / max(1, rows.count()))
+    pool = (hashed.where(F.col("_h") <= int(-(2**63) + share * (2**64 - 2**12)) if share < 1 else F.lit(True))
             .orderBy("_h", *keys).limit(pool_size).persist(StorageLevel.MEMORY_AND_DISK))
     try:
         n = pool.count()
@@ -194,12 +200,16 @@ def score_column(spark: SparkSession, model: ForestModel):
 
 def score_offset(scored: DataFrame, raw: str = "_raw", contamination: float = 0.1) -> float:
     """Linearly interpolated ``contamination`` quantile of the training scores."""
-    n = scored.count()
-    if n <= EXACT_OFFSET_MAX_ROWS:
-        value = scored.agg(F.percentile(raw, contamination)).first()[0]
-    else:
-        value = scored.agg(F.percentile_approx(raw, contamination, 1_000_000)).first()[0]
-    return float(value)
+    # a sketch brackets the two ranks, and only scores inside are compared exactly
+    around = [max(0.0, contamination - 2 / OFFSET_ACCURACY), min(1.0, contamination + 2 / OFFSET_ACCURACY)]
+    low, high = scored.agg(F.percentile_approx(raw, around, OFFSET_ACCURACY)).first()[0]
+    n, below, inside = scored.agg(F.count(raw), F.count_if(F.col(raw) < low),
+                                  F.count_if(F.col(raw).between(low, high))).first()
+    rank = contamination * (n - 1) - below
+    if not 0 <= rank <= inside - 1:  # few scores: the next one lies outside the bracket
+        return float(scored.agg(F.percentile(raw, contamination)).first()[0])
+    share = rank / (inside - 1) if inside > 1 else 0.0
+    return float(scored.where(F.col(raw).between(low, high)).agg(F.percentile(raw, share)).first()[0])
 
 
 def apply_model(df: DataFrame, model: ForestModel, raw_col: str | None = None) -> DataFrame:

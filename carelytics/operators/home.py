@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from carelytics.functions.messages import decode_raw, normalised_room, typed_fields
 from carelytics.operators.rolling import rolling
@@ -50,6 +51,9 @@ def encode(events: DataFrame) -> DataFrame:
     ts = F.date_format(F.col("event_time"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     doc = F.to_json(F.struct(F.col("sensor_id"), ts.alias("timestamp"), F.col("room"),
                              data.alias("data")))
+    # to_json quotes NaN, and a quoted one would be read as text
+    numbers = "|".join(k for k, v in DATA_FIELDS.items() if isinstance(v, DoubleType))
+    doc = F.regexp_replace(doc, f'([{{,]"(?:{numbers})":)"NaN"', "$1NaN")
     return events.select("msg_offset", F.encode(doc, "UTF-8").alias("value"))
 
 
@@ -122,7 +126,7 @@ def late_event_report(messages: DataFrame, late_after_seconds: int = 3600) -> Da
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(delay_us > F.lit(late_after_seconds * 1_000_000)).alias("late_messages"),
                  F.max(delay_us).alias("_max_us"))
-            .withColumn("max_delay_seconds", F.floor(F.col("_max_us") / 1_000_000).cast("bigint"))
+            .withColumn("max_delay_seconds", F.expr("_max_us div 1000000"))
             .drop("_max_us"))
 
 

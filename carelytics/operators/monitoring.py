@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelytics.functions.timebuckets import bucket_start
-from carelytics.operators.joins import bounded_broadcast
 from carelytics.operators.rolling import rolling
 
 DEFAULT_MAX_ANOMALY_RATE = 0.1
@@ -31,7 +30,7 @@ def anomaly_rate_by_activity(anomalies: DataFrame, facts: DataFrame,
         facts.select("subject_id", "timestamp", "activity_id"), ["subject_id", "timestamp"], "inner")
     per_id = with_activity.groupBy("activity_id").agg(
         F.sum("_rows").alias("_rows"), F.sum("_anoms").alias("_anoms"))
-    dim = bounded_broadcast(activities.select(
+    dim = (activities.select(
         F.col("activity_type_id").alias("activity_id"), "activity_name"))
     return (per_id.join(dim, "activity_id", "inner")
             .groupBy("activity_name")
@@ -99,7 +98,7 @@ def activity_drop_alerts(facts: DataFrame, anomaly_dim: DataFrame, history: int
                      preceding=history, following=-1, frame_count="_prior")
     drops = rolled.where((F.col("_prior") == history)
                          & (F.col("intensity") < ratio * F.col("trailing_mean")))
-    dim = bounded_broadcast(anomaly_dim.where(F.col("anomaly_name") == F.lit(label))
+    dim = (anomaly_dim.where(F.col("anomaly_name") == F.lit(label))
                             .select("anomaly_id", "anomaly_name", "severity"))
     return (drops.withColumn("anomaly_name", F.lit(label))
             .join(dim, "anomaly_name", "inner")

@@ -84,7 +84,7 @@ def write_facts(facts: DataFrame, path: str, mode: str = "append") -> int:
     (facts.select(*FACT_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows"))
      .hint("rebalance", "subject_id")
      .write.mode(mode).partitionBy("subject_id").parquet(path))
-    return int(seen.get["rows"])
+    return int(seen.get["rows"]) if mode != "ignore" else 0
 
 
 def replace_subjects(batch: DataFrame, path: str) -> None:

@@ -9,7 +9,7 @@ from carelytics.functions.paths import processed_name, subject_from_name
 from carelytics.operators import cleaning
 from carelytics.operators.rolling import rolling
 from carelytics.schemas import CHANNELS, LABEL, ROLLING_STATS
-from carelytics.session import table_path
+from carelytics.session import source_output
 from carelytics.sources import logs
 from carelytics.sources.tables import read_table
 
@@ -61,7 +61,8 @@ def preprocessed(spark: SparkSession, folder: str) -> DataFrame:
                       ("chest_acc_y_std", "std", "chest_acc_y"),
                       ("ankle_gyro_z_max", "max", "ankle_gyro_z")],
                      preceding=50, following=50)
-    return rolled.dropna(subset=ROLLING_STATS)
+    # infinite values give NaN statistics, which stay; only missing ones go
+    return rolled.where(" AND ".join(f"{c} IS NOT NULL" for c in ROLLING_STATS))
 
 
 def dropped_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,13 +74,14 @@ def preprocess_logs(spark: SparkSession, folder: str, output: str | None = None)
     """Whole cleaning job over landed logs, writing one processed output per input file.
 
     Output goes to ``<output>/processed_path=<processed name of the file>``
-    as CSV with a header, replacing earlier output of the same files.  The
+    as CSV with a header, replacing the earlier output as a whole; by default
+    each input folder has an output folder of its own.  The
     returned rows are read back from what was written.
     """
-    path = output or table_path(spark, "processed_logs")
+    path = output or source_output(spark, "processed_logs", folder)
     rows = preprocessed(spark, folder).withColumn("processed_path", processed_name(F.col("path")))
     (rows.select("path", "line_no", "subject_id", *CHANNELS, LABEL, *ROLLING_STATS, "processed_path")
-     .hint("rebalance", "processed_path").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance", "processed_path").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("processed_path").option("header", True).csv(path))
     schema = ", ".join(["path string", "line_no bigint", "subject_id bigint"]
                        + [f"{c} double" for c in CHANNELS] + [f"{LABEL} int"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from carelytics.operators import cleaning, warehouse
 from carelytics.operators.rolling import rolling
 from carelytics.schemas import CHANNELS, LABEL, ROLLING_STATS
-from carelytics.session import table_path
+from carelytics.session import source_output
 from carelytics.sources.tables import read_table
 
 OUTPUT_COLUMNS = ["subject_id", "line_no", LABEL, "chest_acc_x", "ecg_1", "arm_mag_z",
@@ -122,9 +122,9 @@ def cleaned(spark: SparkSession, folder: str, row_index: str | None = None,
 
 
 def write_processed(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """One output folder per subject, replacing earlier output of those subjects."""
+    """One output folder per subject, replacing the earlier output as a whole."""
     writer = (df.select("subject_id", *CHANNELS, LABEL, *ROLLING_STATS, "line_no")
-              .hint("rebalance", "subject_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .hint("rebalance", "subject_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
               .partitionBy("subject_id"))
     if fmt == "csv":
         writer.option("header", True).csv(path)
@@ -145,10 +145,11 @@ def read_processed(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 def clean_recordings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Whole second cleaning job: clean, write one output per subject, return the rows written.
 
-    Output is Parquet under ``<output>/subject_id=<id>``; ``write_processed``
+    Output is Parquet under ``<output>/subject_id=<id>``, by default in a
+    folder of its own for each input folder; ``write_processed``
     also writes CSV with a header for consumers that want text files.
     """
-    path = output or table_path(spark, "processed_recordings")
+    path = output or source_output(spark, "processed_recordings", folder)
     write_processed(cleaned(spark, folder), path)
     return read_processed(spark, path).select(*OUTPUT_COLUMNS)
 

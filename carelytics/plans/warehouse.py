@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelytics.operators import warehouse
 from carelytics.plans.recordings import cleaned
 from carelytics.schemas import DIMENSIONS, FACT_CHANNELS, FACT_COLUMNS
-from carelytics.session import table_path
+from carelytics.session import source_output, table_path
 from carelytics.sources.tables import read_table
 
 
@@ -18,6 +18,11 @@ def new_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
                                       row_index="_index")
 
 
+def stored_facts(spark: SparkSession, path: str) -> DataFrame:
+    """A stored fact table; Spark would guess a narrower type for the subject in folder names."""
+    return spark.read.parquet(path).select(*FACT_COLUMNS).withColumn("subject_id", F.col("subject_id").cast("bigint"))
+
+
 def load_activity_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Append all subjects' new fact rows in one write and return exactly the rows appended.
 
@@ -27,7 +32,7 @@ def load_activity_facts(spark: SparkSession, folder: str, target: str | None = N
     path = target or table_path(spark, "activity_facts_loaded")
     staging = f"{path}_staging"
     rows = warehouse.write_facts(new_fact_rows(spark, folder), staging, mode="overwrite")
-    appended = spark.read.parquet(staging).select(*FACT_COLUMNS)
+    appended = stored_facts(spark, staging)
     written = warehouse.write_facts(appended, path, mode="append")
     spark.createDataFrame([(written,)], "rows_appended bigint") \
         .withColumn("loaded_at", F.current_timestamp()) \
@@ -40,14 +45,15 @@ def reload_subject_facts(spark: SparkSession, folder: str, target: str | None =
     """Replace the batch's subjects in a stored fact table, leaving other subjects as stored.
 
     The stored table is partitioned by subject, so the reload is a dynamic
-    partition overwrite; running it again writes the same partitions.
+    partition overwrite; running it again writes the same partitions.  The
+    first reload starts the table from ``activity_facts``.
     """
-    path = target or table_path(spark, "activity_facts_reloaded")
+    path = target or source_output(spark, "activity_facts_reloaded", folder)
     existing = read_table(spark, folder, "activity_facts").select(*FACT_COLUMNS)
-    warehouse.write_facts(existing, path, mode="overwrite")
+    warehouse.write_facts(existing, path, mode="ignore")
     batch = new_fact_rows(spark, folder)
     warehouse.replace_subjects(batch, path)
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return stored_facts(spark, path)
 
 
 def dedupe_activity_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -56,7 +62,7 @@ def dedupe_activity_facts(spark: SparkSession, folder: str, target: str | None =
     deduped = warehouse.dedupe_facts(read_table(spark, folder, "activity_facts"))
     deduped.hint("rebalance", "subject_id").write.mode("overwrite") \
         .partitionBy("subject_id").parquet(path)
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return stored_facts(spark, path)
 
 
 def load_dimensions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

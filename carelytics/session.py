@@ -82,12 +82,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure SparkContext.checkpoint() has a folder; returns it."""
-    root = checkpoint_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+def source_key(source: str) -> str:
+    """Short name of an input.  A path with a scheme is taken as it is, a local one made absolute."""
+    path = source if "://" in source else os.path.abspath(source)
+    return hashlib.sha1(path.encode()).hexdigest()[:12]
+
+
+def source_output(spark: SparkSession, name: str, source: str) -> str:
+    """Output folder of a batch job over one input, under the warehouse."""
+    return f"{warehouse_dir(spark)}/{name}-{source_key(source)}"
 
 
 def stream_location(spark: SparkSession, job: str, source: str) -> str:
@@ -96,17 +99,14 @@ def stream_location(spark: SparkSession, job: str, source: str) -> str:
     The input path is part of the name so that the same job over another
     input starts fresh, while a rerun over the same input resumes.
     """
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark)}/streams/{job}-{key}"
+    return f"{checkpoint_dir(spark)}/streams/{job}-{source_key(source)}"
 
 
 def model_location(spark: SparkSession, model: str, source: str) -> str:
     """Folder of a model fitted on one input table, under the warehouse."""
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{warehouse_dir(spark)}/models/{model}-{key}"
+    return f"{warehouse_dir(spark)}/models/{model}-{source_key(source)}"
 
 
 def stream_output(spark: SparkSession, job: str, source: str) -> str:
     """Output table folder of one streaming job over one input."""
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{warehouse_dir(spark)}/streams/{job}-{key}"
+    return f"{warehouse_dir(spark)}/streams/{job}-{source_key(source)}"
