@@ -182,8 +182,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
                 [*[batch.column(c) for c in kept], pa.array(best, pa.string()), pa.array(score, pa.float64()),
                  pa.array(rejected, pa.bool_())], [*kept, "lang_pred", "score", "rejected"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "text")
-    return docs.mapInArrow(run, f"{fields}, lang_pred string, score double, rejected boolean")
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema.fields if f.name != "text")
+    return docs.mapInArrow(run, f"{fields}lang_pred string, score double, rejected boolean")
 
 
 def held_out() -> Column:

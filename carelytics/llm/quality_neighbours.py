@@ -104,8 +104,8 @@ def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
             score = shared.value.vote(count_features(batch.column("text")))
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(score, pa.float64())], [*kept, "score"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "text")
-    return docs.mapInArrow(run, f"{fields}, score double")
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema.fields if f.name != "text")
+    return docs.mapInArrow(run, f"{fields}score double")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

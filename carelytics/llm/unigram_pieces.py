@@ -170,8 +170,8 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
                  pa.array([None if t is None else i for t, i in zip(texts, ids, strict=True)], pa.list_(pa.int32())),
                  pa.array(restored, pa.bool_())], [*kept, "ids", "restored"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "text")
-    return docs.mapInArrow(run, f"{fields}, ids array<int>, restored boolean")
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema.fields if f.name != "text")
+    return docs.mapInArrow(run, f"{fields}ids array<int>, restored boolean")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
