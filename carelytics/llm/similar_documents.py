@@ -10,7 +10,8 @@ and the items are verified on their whole sets.
 A group of copies would bring all pairs of its members.  Only links that join
 components matter, so items that meet are first compared with one pivot, then
 with a few more, and last with every item that still is in another component.
-No pair between components is left out.
+Pairs that meet only at frequent shingles can have no others in common, which
+rules out most of them.  No pair that can link components is left out.
 """
 
 from __future__ import annotations
@@ -216,27 +217,33 @@ def _postings(marks_of: Callable[[], np.ndarray], percent: int, parts: int):
     return run
 
 
-def _meetings(table: pa.Table) -> pa.Table:
+def _meetings(marks_of: Callable[[], np.ndarray]):
     """Groups that share a prefix shingle with another group.
 
-    Shingles that bring the same groups together are one meeting.
+    Shingles that bring the same groups together are one meeting, which is
+    ``late`` if all of them are frequent.
     """
-    rows = table.to_pylist()
-    shingles = np.concatenate([unpack(r["shingles"], r["n"], np.uint64, True) for r in rows])
-    groups = np.concatenate([unpack(r["groups"], r["n_groups"], np.int64)[unpack(r["owners"], r["n"], np.uint32)]
-                             for r in rows])
-    order = np.lexsort((groups, shingles))
-    shingles, groups = shingles[order], groups[order]
-    new = np.concatenate([[True], (shingles[1:] != shingles[:-1]) | (groups[1:] != groups[:-1])])
-    shingles, groups = shingles[new], groups[new]
-    edges = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1], [True]]))
-    sizes = np.diff(edges)
-    meeting = mix(_sum_by_text(mix(groups.view(np.uint64) + np.uint64(3)), edges))
-    several = np.flatnonzero(sizes > 1)
-    meeting, once = np.unique(meeting[several], return_index=True)
-    kept = several[once]
-    return pa.table([pa.array(np.repeat(meeting.view(np.int64), sizes[kept])),
-                     pa.array(groups[ranges(edges[kept], sizes[kept])])], names=["meeting", "prefix_group"])
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        shingles = np.concatenate([unpack(r["shingles"], r["n"], np.uint64, True) for r in rows])
+        groups = np.concatenate([unpack(r["groups"], r["n_groups"], np.int64)[unpack(r["owners"], r["n"], np.uint32)]
+                                 for r in rows])
+        order = np.lexsort((groups, shingles))
+        shingles, groups = shingles[order], groups[order]
+        new = np.concatenate([[True], (shingles[1:] != shingles[:-1]) | (groups[1:] != groups[:-1])])
+        shingles, groups = shingles[new], groups[new]
+        edges = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1], [True]]))
+        sizes = np.diff(edges)
+        meeting = mix(_sum_by_text(mix(groups.view(np.uint64) + np.uint64(3)), edges))
+        several = np.flatnonzero(sizes > 1)
+        early = meeting[several][_late(shingles[edges[several]], marks_of()) == 0]
+        meeting, once = np.unique(meeting[several], return_index=True)
+        kept = several[once]
+        return pa.table([pa.array(np.repeat(meeting.view(np.int64), sizes[kept])),
+                         pa.array(groups[ranges(edges[kept], sizes[kept])]),
+                         pa.array(np.repeat(~np.isin(meeting, early), sizes[kept]))],
+                        names=["meeting", "prefix_group", "late"])
+    return run
 
 
 def _close_enough(percent: int):
@@ -332,25 +339,31 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     meetings = (keyed.select("text").mapInArrow(
         _postings(marks_of, percent, parts),
         "part int, n long, shingles binary, owners binary, n_groups long, groups binary")
-        .groupBy("part").applyInArrow(_meetings, "meeting long, prefix_group long"))
+        .groupBy("part").applyInArrow(_meetings(marks_of), "meeting long, prefix_group long, late boolean"))
     # members of one group share its whole prefix: the group is a meeting of its own
     within = items.groupBy("prefix_group").count().where("count > 1").select(
-        F.col("prefix_group").alias("meeting"), "prefix_group")
-    met = compute_once(meetings.union(within).distinct().join(items.select("prefix_group", "item", "n", "n_rare"), "prefix_group")
-                       .select("meeting", "item", "n", "n_rare").withColumn("component", F.col("item")))
-    sizes_fit = lambda a, b: (100 * F.least(a, b) >= percent * F.greatest(a, b))
+        F.col("prefix_group").alias("meeting"), "prefix_group", F.lit(False).alias("late"))
+    # items whose first common shingle is frequent have none of their rare ones in common
+    shared = F.col("n") - F.when(F.col("late"), F.col("n_rare")).otherwise(0)
+    met = compute_once(meetings.union(within).groupBy("meeting", "prefix_group").agg(F.bool_and("late").alias("late"))
+                       .join(items.select("prefix_group", "item", "n", "n_rare"), "prefix_group")
+                       .select("meeting", "item", "n", "n_rare", shared.alias("most"), F.col("item").alias("component")))
+
+    def can_link(a: str, b: str) -> Column:
+        """Whether two items of a meeting can have enough shingles in common."""
+        return (100 + percent) * F.least(f"{a}.most", f"{b}.most") >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
     # what many copies were made from has the fewest shingles of its own, and links with most of them
-    original = F.struct((F.col("n_rare") / F.col("n")).alias("x"), "item", "n", "component")
-    any_other = lambda i: F.struct(F.xxhash64("item", F.lit(i)).alias("x"), "item", "n", "component")
+    original = F.struct((F.col("n_rare") / F.col("n")).alias("x"), "item", "n", "most", "component")
+    any_other = lambda i: F.struct(F.xxhash64("item", F.lit(i)).alias("x"), "item", "n", "most", "component")
 
     def to_pivots(placed: DataFrame, ranks: list[Column]) -> DataFrame:
         """Pairs of items with pivots of their meetings, in other components so far."""
         names = [f"p{i}" for i in range(len(ranks))]
         pivots = placed.groupBy("meeting").agg(*[F.min(rank).alias(name) for name, rank in zip(names, ranks, strict=True)])
-        return (placed.join(pivots.select("meeting", F.explode(F.array(*names)).alias("pivot")), "meeting")
-                .where((F.col("component") != F.col("pivot.component")) & sizes_fit(F.col("n"), F.col("pivot.n")))
-                .select(F.least("pivot.item", "item").alias("a"), F.greatest("pivot.item", "item").alias("b")).distinct())
+        return (placed.alias("other").join(pivots.select("meeting", F.explode(F.array(*names)).alias("pivot")), "meeting")
+                .where((F.col("other.component") != F.col("pivot.component")) & can_link("other", "pivot"))
+                .select(F.least("pivot.item", "other.item").alias("a"), F.greatest("pivot.item", "other.item").alias("b")).distinct())
 
     def still_open(placed: DataFrame, links: DataFrame) -> DataFrame:
         """Meetings of several components, each item with its component."""
@@ -365,7 +378,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     rest = still_open(rest, links)
     a, b = rest.alias("a"), rest.alias("b")
     across = (a.join(b, (F.col("a.meeting") == F.col("b.meeting")) & (F.col("a.item") < F.col("b.item"))
-                     & (F.col("a.component") != F.col("b.component")) & sizes_fit(F.col("a.n"), F.col("b.n")))
+                     & (F.col("a.component") != F.col("b.component")) & can_link("a", "b"))
               .select(F.col("a.item").alias("a"), F.col("b.item").alias("b")).distinct())
     links = links.union(_links(across, items, keyed, percent))
     whole = connected_components(links).withColumnRenamed("node", "item")
