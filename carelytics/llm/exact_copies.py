@@ -52,8 +52,9 @@ class DigestIndex:
         ``batch`` has one row per digest.  Running a batch again adds nothing.
         """
         fresh = batch.join(self.table().select("digest").hint("merge"), "digest", "left_anti")
+        # dealt out by bucket, so that a batch adds one file to each, whatever the number of partitions
         (fresh.select("digest", "keep_id", F.lit(name).alias("batch"))
-         .repartition(self.buckets, "digest").write.insertInto(self.name))
+         .repartition(self.buckets, F.pmod(F.hash("digest"), F.lit(self.buckets))).write.insertInto(self.name))
 
 
 def mark_copies(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
