@@ -336,8 +336,9 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     items = compute_once(some.groupBy("item").agg(
         F.min("doc_id").alias("doc_id"), F.min("doc_key").alias("doc_key"), F.max("n_shingles").alias("n"), F.min("n_rare").alias("n_rare"),
         F.min("prefix_group").alias("prefix_group"), F.min("sketch").alias("sketch")))
+    # a prefix has the smallest hashes of its set, so most postings fall in that share of the ranges
     meetings = (keyed.select("text").mapInArrow(
-        _postings(marks_of, percent, parts),
+        _postings(marks_of, percent, parts * 100 // max(1, 100 - percent)),
         "part int, n long, shingles binary, owners binary, n_groups long, groups binary")
         .groupBy("part").applyInArrow(_meetings(marks_of), "meeting long, prefix_group long, late boolean"))
     # members of one group share its whole prefix: the group is a meeting of its own
