@@ -114,9 +114,14 @@ def _decode_batch(values: pd.Series) -> pd.DataFrame:
     return frame
 
 
+# Spark copies a deterministic call into every filter and column that uses its
+# result; marked otherwise, it runs once for each message.
+_decode_once = _decode_batch.asNondeterministic()
+
+
 def decode_raw(value: Column) -> Column:
     """Struct of the raw decoded fields of a message text (see ``RAW_SCHEMA``)."""
-    return _decode_batch(value)
+    return _decode_once(value)
 
 
 def typed_fields(raw: Column) -> list[Column]:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_BLOCK_ROWS = 8192
+CHUNKS_PER_SPAN = 4096
 
 _AGGS = {
     "mean": F.avg,
@@ -59,8 +60,9 @@ def dense_positions(df: DataFrame, by: Sequence[str], order: Sequence[str],
 
     ``order`` must make rows unique within a series.  Rows are numbered
     within small chunks of the order key, and each chunk is shifted by the
-    number of rows in the series' earlier chunks (a table with one row per
-    chunk).  Every step is a deterministic function of the data, so a
+    number of rows in the series' earlier chunks.  These are added up within
+    spans of chunks first, then over the spans, since a series with few rows
+    a chunk has many chunks.  Every step is a deterministic function of the data, so a
     recomputed task gives the same numbers, and no task holds a whole
     series.
     """
@@ -69,10 +71,18 @@ def dense_positions(df: DataFrame, by: Sequence[str], order: Sequence[str],
     within = Window.partitionBy(*by, *chunk_keys).orderBy(*order)
     numbered = chunked.withColumn("_rank", F.row_number().over(within) - 1)
     sizes = numbered.groupBy(*by, *chunk_keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy(*chunk_keys).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    span_keys = [*order[:-1], "_span"]
+    spanned = sizes.withColumn("_span", F.floor(F.col("_chunk") / CHUNKS_PER_SPAN))
+
+    def rows_before(series: list[str], keys: list[str]) -> Column:
+        earlier = Window.partitionBy(*series).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+
+    spans = spanned.groupBy(*by, *span_keys).agg(F.sum("_n").alias("_n"))
+    spans = spans.withColumn("_start", rows_before([*by], span_keys)).drop("_n")
+    offsets = (spanned.withColumn("_offset", rows_before([*by, *span_keys], ["_chunk"]))
+               .join(spans, [*by, *span_keys])
+               .withColumn("_offset", F.col("_offset") + F.col("_start")).drop("_n", "_span", "_start"))
     return (numbered.join(offsets, [*by, *chunk_keys], "inner")
             .withColumn(pos_col, F.col("_rank") + F.col("_offset"))
             .drop("_chunk", "_rank", "_offset"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carelytics.operators import activity, warehouse
 from carelytics.schemas import CHANNEL_SENSOR, FACT_CHANNELS, FACT_COLUMNS
-from carelytics.sources.tables import read_facts, read_table
+from carelytics.sources.tables import distinct_facts, read_facts, read_table
 
 
 def activity_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,8 +26,11 @@ def activity_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_performance(spark: SparkSession, folder: str, activity_name: str = "Running") -> DataFrame:
-    return activity.sensor_performance(read_facts(spark, folder),
-                                       read_table(spark, folder, "activity_dim"), activity_name)
+    activities = read_table(spark, folder, "activity_dim")
+    wanted = activities.where(F.col("activity_name") == activity_name).select(F.col("activity_type_id").alias("activity_id"))
+    # other activities go before repeated readings are looked for
+    facts = read_table(spark, folder, "activity_facts").select(*FACT_COLUMNS).join(wanted, "activity_id", "left_semi")
+    return activity.sensor_performance(distinct_facts(facts), activities, activity_name)
 
 
 def facts_with_subjects(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,19 +28,17 @@ def stored_facts(spark: SparkSession, path: str) -> DataFrame:
 def load_activity_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Append all subjects' new fact rows in one write and return exactly the rows appended.
 
-    The number of rows written is observed during the write itself and kept
-    in ``<target>_loads`` with the load time.
+    Each load is a partition ``load_id`` of the table.  The number of rows
+    written is observed during the write itself and kept in
+    ``<target>_loads`` with the load's id and time.
     """
     path = target or table_path(spark, "activity_facts_loaded")
-    staging = f"{path}_staging"
-    rows = warehouse.write_facts(new_fact_rows(spark, folder), staging, mode="overwrite")
-    appended = stored_facts(spark, staging)
-    written = warehouse.write_facts(appended, path, mode="append")
-    spark.createDataFrame([(written,)], "rows_appended bigint") \
+    load = uuid.uuid4().hex
+    written = warehouse.write_facts(new_fact_rows(spark, folder), f"{path}/load_id={load}")
+    spark.createDataFrame([(load, written)], "load_id string, rows_appended bigint") \
         .withColumn("loaded_at", F.current_timestamp()) \
         .write.mode("append").parquet(f"{path}_loads")
-    assert written == rows
-    return appended
+    return stored_facts(spark, f"{path}/load_id={load}")
 
 
 def reload_subject_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
