@@ -293,3 +293,13 @@ def test_sql_binds_names_as_data(spark, data_dir):
     assert quoted.count() == 0
     running = run_sql(spark, folder, SENSOR_PERFORMANCE_BY_NAME, {"activity_name": "Running"}, tables)
     assert running.count() > 0
+
+
+def test_positions_of_a_long_sparse_series(spark):
+    n = 2 * rolling.CHUNKS_PER_SPAN + 100
+    minutes = spark.range(n).select(
+        F.lit(1).alias("subject_id"), "id",
+        F.timestamp_add("MINUTE", F.col("id"), F.lit("2023-01-01").cast("timestamp_ntz")).alias("timestamp"))
+    placed = rolling.dense_positions(minutes.repartition(5), ["subject_id"], ["timestamp"])
+    assert placed.count() == n
+    assert placed.where("_pos <> id").count() == 0

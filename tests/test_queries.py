@@ -272,3 +272,39 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir):
         assert key(a) == key(b) and a["activity_label"] == b["activity_label"]
         for c in ("chest_acc_x_mean", "chest_acc_y_std", "ankle_gyro_z_max"):
             assert (a[c] is None and b[c] is None) or abs(a[c] - b[c]) <= 1e-9 * max(1.0, abs(a[c]))
+
+
+def test_repeated_publisher_batch_is_consumed_once(spark, data_dir, scratch):
+    messages = spark.read.parquet(os.path.join(data_dir, "odd", "smart_home_messages.parquet"))
+    log, topics, consumed = (os.path.join(scratch, "replay", x) for x in ("log", "topics", "consumed"))
+    messages.write.parquet(log)
+    stream = spark.readStream.schema(messages.schema).parquet(log)
+    for _ in range(2):
+        streams.publish_stream(stream, topics, f"{topics}-checkpoint")
+        streams.consume_stream(spark, topics, consumed, f"{consumed}-checkpoint")
+        # as if the publisher had stopped before it noted that its batch was done
+        for name in ("0", ".0.crc"):
+            path = os.path.join(f"{topics}-checkpoint", "commits", name)
+            if os.path.exists(path):
+                os.remove(path)
+    got = spark.read.schema(streams.CONSUMED_SCHEMA).parquet(consumed)
+    reasons = [_brute_decode(v)[0] for v in messages.toPandas()["value"]]
+    assert got.where("decoded").count() == reasons.count(None)
+    # a lone JSON value is published, though it is no event
+    assert got.where("not decoded").count() == reasons.count("not_object")
+
+
+def test_each_message_is_decoded_once(spark, data_dir):
+    plan = home.decode_events(spark, os.path.join(data_dir, "odd"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_every_load_is_kept_and_returned_alone(spark, data_dir, scratch):
+    target = os.path.join(scratch, "loaded", "facts")
+    first = warehouse.load_activity_facts(spark, os.path.join(data_dir, "odd"), target)
+    second = warehouse.load_activity_facts(spark, os.path.join(data_dir, "odd"), target)
+    assert first.count() == second.count() > 0
+    assert first.exceptAll(second).count() == 0
+    assert dict(first.dtypes)["subject_id"] == "bigint"
+    assert spark.read.parquet(target).count() == 2 * first.count()
+    assert [r["rows_appended"] for r in spark.read.parquet(f"{target}_loads").collect()] == [first.count()] * 2
