@@ -7,6 +7,11 @@ surrogate under one key, in every document, so texts still refer to the same
 person; and two values never get the same one, because replacements are
 permutations or long hashes.
 
+Names are found after a title: all capitalised words that follow it, given
+names and surnames alike.  Names without a title are not found.  Phone numbers
+are found with a country code or a leading zero in any grouping, and without
+them in the usual groupings or as ten digits of a North American number.
+
 Numbers and names are permuted within their format, and mail addresses and
 secrets replaced by at least 80 bits of a keyed hash.  ``colliding_surrogates``
 checks a corpus for two values with one surrogate.  All of this is written with
@@ -17,6 +22,7 @@ exists that could leak.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +30,7 @@ from pyspark.sql import functions as F
 from carelytics.llm.storage import documents
 
 # Given names by gender and script; the surrogate comes from the same list.
+# Other names get other letters.
 NAMES = {
     "female_latin": ["Anna", "Clara", "Elena", "Emma", "Ines", "Julia", "Laura", "Lucia", "Maria", "Marie", "Nina",
                      "Olivia", "Paula", "Sarah", "Sofia", "Sophie"],
@@ -32,17 +39,35 @@ NAMES = {
     "female_cyrillic": ["Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Татьяна"],
     "male_cyrillic": ["Алексей", "Борис", "Виктор", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей"],
 }
-TITLES = "Mrs|Mr|Ms|Miss|Dr|Herr|Frau|Madame|Monsieur|Señora|Señor|Sra|Sr|Господин|Госпожа"
+TITLES = ("Mrs|Mr|Ms|Miss|Sir|Dr|Doctor|Prof|Professor|Herrn?|Frau|[Mm]adame|Mme|Mlle|[Mm]onsieur|M(?=[.])|"
+          "[Ss]eñor(?:ita|a)?|Srta|Sra|Sr|[Гг]осподин(?:а|у|ом|е)?|[Гг]оспож(?:а|и|е|у|ой)")
+TITLE = rf"(?:(?:{TITLES})\.?[ \u00a0])"
+PARTICLES = "(?:(?:von|van|der|den|dem|de|del|della|la|las|los|le|di|da|dos|du|zu|zur|y|bin|al|el)[ \u00a0])"
+COUNTRY_CODES = "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
+# Letters that may stand for each other in names; a name keeps its script and its vowels' places.
+VOWELS = ["aeiouy", "áàâäãåéèêëíìîïóòôöõøúùûüý", "аеёиоуыэюя", "αεηιουω", "άέήίόύώ"]
+LETTERS = [*VOWELS, "bcdfghjklmnpqrstvwxz", "çćčďğłńñňřśşšťźżž", "бвгджзйклмнпрстфхцчшщ", "βγδζθκλμνξπρστφχψ"]
 KEY_SETTING = "carelytics.surrogates.key"
 
 # Kinds of personal data.  A text is searched for all of them at once, in this order.
+_WORD = rf"(?!{TITLE})\p{{Lu}}\p{{L}}*(?:['’-]\p{{Lu}}\p{{L}}*)*(?![\p{{L}}@])"
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_PHONES = [
+    r"\+[0-9](?:[ \u00a0./()-]{0,3}[0-9]){6,14}",  # with a country code
+    # with a leading zero, unless it is a date
+    r"(?![0-9]{2}[./-][0-9]{2}[./-][0-9]{4}(?![0-9]))\(?0[0-9](?:[ \u00a0./()-]{0,2}[0-9]){7,13}",
+    r"(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}",
+    r"(?:8[ -]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ -])[0-9]{3}[ -][0-9]{2}[ -][0-9]{2}",
+    r"[0-9]{3}(?:(?: [0-9]{2}){3}|(?:-[0-9]{2}){3})",
+    r"1?[2-9][0-9]{2}[2-9][0-9]{6}",
+]
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,64}(?![0-9A-Za-z])",
-    "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(?![0-9]|\.[0-9])",
+    "ip": rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
-    "phone": r"(?<![0-9\p{L}])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
-    "name": rf"(?<=\b(?:{TITLES})\.? )(?:{'|'.join(n for names in NAMES.values() for n in names)})(?!\p{{L}})",
+    "phone": rf"(?<![0-9\p{{L}}])(?<![0-9][.,])(?=[+(0-9])(?:{'|'.join(f'{x}(?![0-9])' for x in _PHONES)})",
+    "name": rf"(?<!\p{{L}})(?=\p{{L}}){TITLE}{{1,4}}{PARTICLES}{{0,3}}{_WORD}(?:[ \u00a0]{PARTICLES}{{0,3}}{_WORD}){{0,7}}",
 }
 
 
@@ -82,26 +107,67 @@ def _other_address(value: Column, key: str) -> Column:
     return F.concat_ws(".", *[(F.shiftright(image, 8 * i) % 256).cast("string") for i in (3, 2, 1, 0)])
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out, and planned, a single time."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _other_letters(word: Column, key: str) -> Column:
+    """The word with each letter moved on among those of its kind.
+
+    How far depends on the key and all letters after it, so no two words meet.
+    A vowel at the end stays, since it often tells the gender.
+    """
+    size = F.length(word)
+
+    def other(c: Column, i: Column) -> Column:
+        rest = F.concat_ws("|", F.lit(key), size.cast("string"), F.lower(F.substring(word, i + 2, size)))
+        turn = F.conv(F.left(F.sha2(rest, 256), F.lit(12)), 16, 10).cast("long")
+        kinds = F.array(*[F.lit(x) for x in [*LETTERS, *map(str.upper, LETTERS)]])
+        vowel = F.lower(c).isin([*"".join(VOWELS)])
+
+        def moved(alike: Column) -> Column:
+            place = (F.position(c, alike) + turn % (F.length(alike) - 1)) % F.length(alike) + 1
+            return F.substring(alike, place.cast("int"), F.lit(1))
+
+        found = _once(F.get(F.filter(kinds, lambda x: x.contains(c)), F.lit(0)), moved)
+        return F.when(vowel & (i == size - 1) & (i > 0), c).otherwise(F.coalesce(found, c))
+
+    return F.array_join(F.transform(F.split(word, ""), other), "")
+
+
 def _other_name(value: Column, key: str) -> Column:
-    """The name some places further in the list of the same gender and script."""
-    out = value
-    for kind, names in NAMES.items():
-        turn = 1 + _keyed(key, kind) % (len(names) - 1)
-        listed = F.array(*[F.lit(n) for n in names])
-        out = F.when(F.array_contains(listed, value), F.element_at(
-            listed, ((F.array_position(listed, value) - 1 + turn) % len(names) + 1).cast("int"))).otherwise(out)
-    return out
+    """The same titles, then another name of the same gender and script.
+
+    A listed given name becomes the one some places further in its list, any
+    other name a word of the same form.
+    """
+    title = F.regexp_extract(value, f"^{TITLE}+", 0)
+
+    def other(word: Column) -> Column:
+        every = [n for names in NAMES.values() for n in names]
+        new = _once(_other_letters(word, key), lambda x: F.when(x.isin(every), _other_letters(x, key)).otherwise(x))
+        out = F.when(word.rlike(r"^\p{Lu}"), new).otherwise(word)
+        for kind, names in NAMES.items():
+            turn = 1 + _keyed(key, kind) % (len(names) - 1)
+            listed = F.array(*[F.lit(n) for n in names])
+            out = F.when(F.array_contains(listed, word), F.element_at(
+                listed, ((F.array_position(listed, word) - 1 + turn) % len(names) + 1).cast("int"))).otherwise(out)
+        return out
+
+    words = F.split(F.substring(value, F.length(title) + 1, F.length(value)), r"(?<=\P{L})|(?=\P{L})")
+    return F.concat(title, F.array_join(F.transform(words, other), ""))
 
 
 def surrogate(value: Column, key: str) -> Column:
     """What stands for one detected value."""
     hashed = F.sha2(F.concat(F.lit(key + "|"), F.lower(value)), 256)
     secret = F.left(F.concat(hashed, F.sha2(hashed, 256)), F.length(value))
-    country = F.regexp_extract(value, "^[+][0-9]{1,3}", 0)
+    country = F.regexp_extract(value, f"^[+](?:{COUNTRY_CODES})", 0)
     return (F.when(value.contains("@"), F.concat(
                 F.translate(F.left(hashed, F.lit(20)), "0123456789", "ghijklmnop"), F.lit("@example.org")))
             .when(value.rlike("^[0-9a-fA-F]{32,64}$"), F.when(value == F.upper(value), F.upper(secret)).otherwise(secret))
-            .when(value.rlike(r"^[0-9]+([.][0-9]+){3}$"), _other_address(value, key))
+            .when(value.rlike(rf"^({_OCTET}\.){{3}}{_OCTET}$"), _other_address(value, key))
             .when(value.rlike("^[^0-9]+$"), _other_name(value, key))
             .otherwise(F.concat(country, _other_digits(F.substring(value, F.length(country) + 1, F.length(value)), key))))
 
