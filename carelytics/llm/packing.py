@@ -48,16 +48,17 @@ def default_vocabulary() -> str:
 def byte_level_encoding(vocabulary: str) -> tiktoken.Encoding:
     """Byte-level BPE encoder from a ``tokenizers`` JSON file's vocabulary.
 
-    Ids ascend in the order of the merges, so they serve as ranks.
+    Ids ascend in the order of the merges, so they serve as ranks.  The file's
+    added tokens, such as <|endoftext|>, are special tokens.
     """
     with open(vocabulary, encoding="utf-8") as file:
         stored = json.load(file)
-    special = {x["content"] for x in stored.get("added_tokens", [])}
+    special = {x["content"]: x["id"] for x in stored.get("added_tokens", [])}
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def differencing(lengths: list[int], windows: int) -> list[list[int]]:
@@ -142,7 +143,7 @@ def _pack(vocabulary: str, capacity: int, with_ids: bool):
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_TEXT], "<u4").tobytes()
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_TEXT], "<u4").tobytes()
                 start, end = 0, len(ids) // 4
                 while end - start >= capacity:
                     piece(doc_id, ids, start, start + capacity, sequence, 0)
