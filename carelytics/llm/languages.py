@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelytics.llm.storage import documents
@@ -134,6 +134,27 @@ class LanguageModels:
         return total / len(codes)
 
 
+def sample_texts(labelled: DataFrame, size: int) -> dict[str, list[str]]:
+    """Distinct texts of every language, an equal share of ``size`` or all it has.
+
+    A language's share are the texts with the smallest hashes.
+    """
+    hashed = labelled.select("lang", "text", F.xxhash64("text").alias("hash"))
+    counts = {r["lang"]: r["count"] for r in hashed.select("lang", "hash").distinct().groupBy("lang").count().collect()}
+    if not counts:
+        return {}
+    share = max(1, size // len(counts))
+    # hashes are even, so a range for twice the share and some more holds the share
+    ends = [x for lang, n in counts.items() for x in (
+        F.lit(lang), F.lit(min(2**63 - 1, 2**64 * (2 * share + 40) // n - 2**63)))]
+    few = hashed.where(F.col("hash") <= F.create_map(*ends)[F.col("lang")]).dropDuplicates(["lang", "hash"])
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    samples: dict[str, list[str]] = {}
+    for row in few.withColumn("rank", rank).where(F.col("rank") <= share).orderBy("lang", "rank").toLocalIterator():
+        samples.setdefault(row.lang, []).append(row.text)
+    return samples
+
+
 def fit_models(labelled: DataFrame) -> tuple[LanguageModels, float]:
     """Models from a sample of ``text`` and ``lang``, and the rejection limit.
 
@@ -141,14 +162,9 @@ def fit_models(labelled: DataFrame) -> tuple[LanguageModels, float]:
     The limit is the cross-entropy that one in a thousand of the sample's own
     texts exceeds.
     """
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not counts:
+    samples = sample_texts(labelled, SAMPLE_DOCUMENTS)
+    if not samples:
         return LanguageModels({}), 0.0
-    share = [x for lang, n in counts.items() for x in (F.lit(lang), F.lit(min(1.0, SAMPLE_DOCUMENTS / len(counts) / n)))]
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.create_map(*share)[F.col("lang")] * (1 << 20))
-    samples: dict[str, list[str]] = {}
-    for row in chosen.orderBy("lang", F.xxhash64("text")).limit(2 * SAMPLE_DOCUMENTS).toLocalIterator():
-        samples.setdefault(row.lang, []).append(row.text)
     models = LanguageModels(samples)
     rates = [r.max() for texts in samples.values() for t in texts[:50] if (r := models.rate(t)) is not None]
     return models, -float(np.quantile(rates, 0.001)) * 1.25 if rates else 0.0
