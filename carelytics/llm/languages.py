@@ -159,14 +159,17 @@ def fit_models(labelled: DataFrame) -> tuple[LanguageModels, float]:
     """Models from a sample of ``text`` and ``lang``, and the rejection limit.
 
     Every language gets an equal share of SAMPLE_DOCUMENTS, or all it has.
-    The limit is the cross-entropy that one in a thousand of the sample's own
-    texts exceeds.
+    A quarter as many further texts set the limit, 1.25 times the cross-entropy
+    that one in a thousand of them exceeds.  Where no language has five texts,
+    the fitted ones set it.
     """
-    samples = sample_texts(labelled, SAMPLE_DOCUMENTS)
+    samples = sample_texts(labelled, SAMPLE_DOCUMENTS * 5 // 4)
     if not samples:
         return LanguageModels({}), 0.0
+    further = [t for texts in samples.values() for t in texts[4::5]] or [t for texts in samples.values() for t in texts]
+    samples = {lang: [t for i, t in enumerate(texts) if i % 5 < 4] for lang, texts in samples.items()}
     models = LanguageModels(samples)
-    rates = [r.max() for texts in samples.values() for t in texts[:50] if (r := models.rate(t)) is not None]
+    rates = [r.max() for t in further if (r := models.rate(t)) is not None]
     return models, -float(np.quantile(rates, 0.001)) * 1.25 if rates else 0.0
 
 
