@@ -2,14 +2,15 @@
 
 The segmentation with the greatest sum of log scores is found by the Viterbi
 algorithm over a double-array trie of all pieces.  A character that no piece
-covers falls back to one piece per byte.  Pieces hold a white-space marker only
-at their start, so words are segmented apart; all new words of a batch take
-each step of the search together.
+covers falls back to one piece per byte.  No piece holds a white-space marker
+after another character, so each word is segmented apart, with all spaces before
+it; all new words of a batch take each step of the search together.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from carelytics.llm.storage import bound_batches, documents
 
 MARKER = "▁"
+WORD = re.compile(f"{MARKER}+[^{MARKER}]*")
 BYTE_PENALTY = -20.0
 KNOWN_WORDS = 300_000
 
@@ -86,7 +88,7 @@ class UnigramEncoder:
                 self.byte_id[value], self.text[i] = i, bytes([value])
         plain = {stored.id_to_piece(i): i for i in ids
                  if not (stored.is_byte(i) or stored.is_control(i) or stored.is_unknown(i) or stored.is_unused(i))
-                 and MARKER not in stored.id_to_piece(i)[1:]}
+                 and MARKER not in stored.id_to_piece(i).lstrip(MARKER)}
         scores = np.array([stored.get_score(i) for i in ids])
         self.scores = -np.log(3 - np.maximum(scores, -len(scores))) if scores.min() < -1000 else scores
         self.longest = max(map(len, plain))
@@ -132,7 +134,7 @@ class UnigramEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; an empty text has none."""
-        split = [[MARKER + w for w in t.split(" ")] if t else [] for t in texts]
+        split = [WORD.findall(MARKER + t.replace(" ", MARKER)) if t else [] for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = sorted({w for words in split for w in words} - self.known.keys(), key=len)
