@@ -324,6 +324,11 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     too.  A row with a null ``doc_id`` takes part, and is named only where its
     component has no other.  Other columns are ignored.
     """
+    return _placed(docs, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _placed(docs: DataFrame, percent: int) -> DataFrame:
+    """``similar_documents`` with each row's ``doc_key`` and ``component``, which is null without words."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
@@ -386,9 +391,11 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = compute_once(items.select("item", "doc_id").join(whole, "item", "left")
                            .withColumn("component", F.coalesce("component", "item")))
     named = members.join(members.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component")
-    return (rows.select("doc_id", "n_shingles", "item").join(named.select("item", "component_id"), "item", "left")
-            .select("doc_id", "n_shingles", F.coalesce(
-                F.when(F.col("n_shingles") > 0, F.col("component_id")), F.col("doc_id")).alias("component_id")))
+    in_words = F.col("n_shingles") > 0
+    return (rows.select("doc_id", "doc_key", "n_shingles", "item")
+            .join(named.select("item", "component", "component_id"), "item", "left")
+            .select("doc_id", "doc_key", "n_shingles", F.when(in_words, F.col("component")).alias("component"), F.coalesce(
+                F.when(in_words, F.col("component_id")), F.col("doc_id")).alias("component_id")))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,6 +404,17 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The documents that name their component, with all their columns."""
-    kept = similar_documents(docs, percent).where("component_id = doc_id or doc_id is null").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """One document of each component, with all its columns.
+
+    It is the one with the smallest ``doc_id``; rows without one come last.
+    Documents without words all stay.
+    """
+    placed = _placed(docs, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key")).alias("first")
+    kept = (placed.where("component is not null").groupBy("component").agg(first)
+            .select(F.col("first.doc_key").alias("_key"), F.lit(False).alias("_wordless"))
+            .union(placed.where("component is null").select("doc_key", F.lit(True)).distinct()))
+    # repeated rows have one key, and only those without words are told apart
+    return (docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(kept, "_key")
+            .withColumn("_row", F.when(F.col("_wordless"), F.monotonically_increasing_id()))
+            .dropDuplicates(["_key", "doc_id", "_row"]).select(*docs.columns))
