@@ -10,8 +10,9 @@ and the items are verified on their whole sets.
 A group of copies would bring all pairs of its members.  Only links that join
 components matter, so items that meet are first compared with one pivot, then
 with a few more, and last with every item that still is in another component.
-Pairs that meet only at frequent shingles can have no others in common, which
-rules out most of them.  No pair that can link components is left out.
+Two items have nothing in common before the first shingle at which they meet,
+and so few shingles left behind a late one that most pairs are ruled out.  No
+pair that can link components is left out.
 """
 
 from __future__ import annotations
@@ -29,13 +30,14 @@ from carelytics.llm.wordhash import STEP, hash_runs, hash_words, mix, pack, rang
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-FREQUENT_BITS = 27
+FREQUENT_BITS = 26
 FREQUENT_SHINGLES = 1 << 22
-FREQUENT_FROM = 8
+FREQUENT_FROM = (8, 128, 2048)
 SHINGLES_PER_BLOCK = 1 << 21
-SKETCH_BITS = 2048
+LEAST_SKETCH_BITS = 2048
 CANDIDATE_BITS = 24
 MORE_PIVOTS = 8
+KEYS_SENT_AT_ONCE = 1 << 20
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -97,7 +99,7 @@ def _count_blocks(parts: int):
 
 
 def _most_frequent(keep: int):
-    schema = pa.schema([("buckets", pa.binary())])
+    schema = pa.schema([("buckets", pa.binary()), ("levels", pa.binary())])
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -108,37 +110,42 @@ def _most_frequent(keep: int):
         starts = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1]]))
         total, buckets = np.add.reduceat(counts.astype(np.int64), starts), buckets[starts]
         order = np.argsort(-total, kind="stable")[:keep]
-        return pa.table([pa.array([buckets[order[total[order] >= FREQUENT_FROM]].tobytes()], pa.binary())], schema=schema)
+        order = order[total[order] >= FREQUENT_FROM[0]]
+        levels = np.searchsorted(FREQUENT_FROM, total[order], "right").astype(np.uint8)
+        return pa.table([pa.array([x.tobytes()], pa.binary()) for x in (buckets[order], levels)], schema=schema)
     return run
 
 
 def frequent_shingles(docs: DataFrame, parts: int) -> np.ndarray:
-    """A table of bits that marks the shingles of most documents.
+    """Tables of bits that mark the shingles of many documents, one for each frequency.
 
     All shingles are counted; the driver receives the four million most
-    frequent at most, four bytes each.  The marks only decide which shingles come last in
+    frequent at most, five bytes each.  The marks only decide which shingles come last in
     a prefix, never which documents are compared.
     """
     counted = docs.select("text").mapInArrow(_count_blocks(parts), "part int, n long, buckets binary, counts binary")
-    top = counted.groupBy("part").applyInArrow(_most_frequent(max(1, FREQUENT_SHINGLES // parts)), "buckets binary")
-    marks = np.zeros(1 << (FREQUENT_BITS - 3), np.uint8)
+    top = counted.groupBy("part").applyInArrow(
+        _most_frequent(max(1, FREQUENT_SHINGLES // parts)), "buckets binary, levels binary")
+    marks = np.zeros((len(FREQUENT_FROM), 1 << (FREQUENT_BITS - 3)), np.uint8)
     for row in top.toLocalIterator():
-        bucket = np.frombuffer(row.buckets, np.uint32) >> np.uint32(32 - FREQUENT_BITS)
-        np.bitwise_or.at(marks, bucket >> 3, np.uint8(128) >> (bucket & 7).astype(np.uint8))
+        bucket, levels = np.frombuffer(row.buckets, np.uint32) >> np.uint32(32 - FREQUENT_BITS), np.frombuffer(row.levels, np.uint8)
+        for level, mark in enumerate(marks, 1):
+            here = bucket[levels >= level]
+            np.bitwise_or.at(mark, here >> 3, np.uint8(128) >> (here & 7).astype(np.uint8))
     return marks
 
 
-def _late(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """1 for shingles marked as frequent, else 0."""
+def _frequency(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """How many of the marked frequencies each shingle reaches."""
     bucket = (hashes >> np.uint64(64 - FREQUENT_BITS)).astype(np.int64)
-    return (marks[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8)) & 1
+    return ((marks[:, bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8)) & 1).sum(0)
 
 
 def _prefixes(hashes: np.ndarray, offsets: np.ndarray, marks: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Prefix of every set (as ascending positions by text) and its length."""
     sizes = np.diff(offsets)
     doc = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.argsort(doc * 2 + _late(hashes, marks), kind="stable")
+    order = np.argsort(doc * (len(marks) + 1) + _frequency(hashes, marks), kind="stable")
     lengths = np.where(sizes > 0, sizes - (sizes * percent + 99) // 100 + 1, 0)
     place = np.arange(len(hashes)) - np.repeat(offsets[:-1], sizes)
     return order[place < np.repeat(lengths, sizes)], lengths
@@ -160,6 +167,27 @@ def _item_ids(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(_sum_by_text(mix(hashes + np.uint64(2)), offsets)).view(np.int64)
 
 
+def _sketches(hashes: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """For each text, the parity of its shingles on every bit.
+
+    A sketch has at least two bits for each shingle, and a power of two in all.
+    """
+    sizes = np.diff(offsets)
+    bits = np.maximum(LEAST_SKETCH_BITS, 2 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    ends = np.cumsum(bits)
+    slot = np.repeat(ends - bits, sizes) + (hashes & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits(np.bincount(slot, minlength=bits.sum()).astype(np.uint8) & 1)
+    return [packed[(end - n) // 8:end // 8].tobytes() for n, end in zip(bits, ends, strict=True)]
+
+
+def _apart(a: bytes, b: bytes) -> int:
+    """Bits in which two sketches differ, the longer one folded to the length of the other."""
+    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
+
+
 def _items(marks_of: Callable[[], np.ndarray], percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = marks_of()
@@ -167,15 +195,12 @@ def _items(marks_of: Callable[[], np.ndarray], percent: int):
             for row, end, hashes, offsets in shingle_sets(batch.column("text")):
                 first, lengths = _prefixes(hashes, offsets, marks, percent)
                 doc = np.repeat(np.arange(end - row), np.diff(offsets))
-                odd = np.bincount(doc * SKETCH_BITS + (hashes & np.uint64(SKETCH_BITS - 1)).astype(np.int64),
-                                  minlength=(end - row) * SKETCH_BITS).astype(np.uint8) & 1
-                sketches = np.packbits(odd).reshape(end - row, SKETCH_BITS // 8)
-                rare = np.bincount(doc, _late(hashes, marks) == 0, end - row).astype(np.int64)
+                rare = np.bincount(doc, _frequency(hashes, marks) == 0, end - row).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, end - row), batch.column("doc_key").slice(row, end - row),
                      pa.array(np.diff(offsets).astype(np.int64)), pa.array(rare), pa.array(_item_ids(hashes, offsets)),
                      pa.array(_groups(hashes, offsets, first, lengths)),
-                     pa.array([x.tobytes() for x in sketches], pa.binary())],
+                     pa.array(_sketches(hashes, offsets), pa.binary())],
                     ["doc_id", "doc_key", "n_shingles", "n_rare", "item", "prefix_group", "sketch"])
     return run
 
@@ -183,7 +208,7 @@ def _items(marks_of: Callable[[], np.ndarray], percent: int):
 def _postings(marks_of: Callable[[], np.ndarray], percent: int, parts: int):
     """Post each group's prefix once per block, dealt out by shingle."""
     schema = pa.schema([("part", pa.int32()), ("n", pa.int64()), ("shingles", pa.binary()), ("owners", pa.binary()),
-                        ("n_groups", pa.int64()), ("groups", pa.binary())])
+                        ("places", pa.binary()), ("n_groups", pa.int64()), ("groups", pa.binary())])
 
     def flush(held: list[tuple]) -> pa.RecordBatch:
         groups, lengths, shingles = (np.concatenate(x) for x in zip(*held, strict=True))
@@ -191,14 +216,15 @@ def _postings(marks_of: Callable[[], np.ndarray], percent: int, parts: int):
         starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
         shingles = shingles[ranges(starts[once], lengths[once])]
         owners = np.repeat(np.arange(len(once)), lengths[once]).astype(np.uint32)
+        places = ranges(np.zeros(len(once), np.int64), lengths[once]).astype(np.uint32)
         order = np.argsort(shingles, kind="stable")
-        shingles, owners = shingles[order], owners[order]
+        shingles, owners, places = shingles[order], owners[order], places[order]
         bounds, rows = _part(shingles, parts), []
         for i in np.flatnonzero(np.diff(bounds)):
             here = slice(bounds[i], bounds[i + 1])
             some, own = np.unique(owners[here], return_inverse=True)
             rows.append({"part": int(i), "n": len(own), "shingles": pack(shingles[here], True),
-                         "owners": pack(own.astype(np.uint32)), "n_groups": len(some), "groups": pack(groups[some])})
+                         "owners": pack(own.astype(np.uint32)), "places": pack(places[here]), "n_groups": len(some), "groups": pack(groups[some])})
         return pa.RecordBatch.from_pylist(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,33 +243,33 @@ def _postings(marks_of: Callable[[], np.ndarray], percent: int, parts: int):
     return run
 
 
-def _meetings(marks_of: Callable[[], np.ndarray]):
+def _meetings(table: pa.Table) -> pa.Table:
     """Groups that share a prefix shingle with another group.
 
-    Shingles that bring the same groups together are one meeting, which is
-    ``late`` if all of them are frequent.
+    Shingles that bring the same groups together are one meeting; each group has
+    the ``place`` in its order where the first of them lies.
     """
-    def run(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        shingles = np.concatenate([unpack(r["shingles"], r["n"], np.uint64, True) for r in rows])
-        groups = np.concatenate([unpack(r["groups"], r["n_groups"], np.int64)[unpack(r["owners"], r["n"], np.uint32)]
-                                 for r in rows])
-        order = np.lexsort((groups, shingles))
-        shingles, groups = shingles[order], groups[order]
-        new = np.concatenate([[True], (shingles[1:] != shingles[:-1]) | (groups[1:] != groups[:-1])])
-        shingles, groups = shingles[new], groups[new]
-        edges = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1], [True]]))
-        sizes = np.diff(edges)
-        meeting = mix(_sum_by_text(mix(groups.view(np.uint64) + np.uint64(3)), edges))
-        several = np.flatnonzero(sizes > 1)
-        early = meeting[several][_late(shingles[edges[several]], marks_of()) == 0]
-        meeting, once = np.unique(meeting[several], return_index=True)
-        kept = several[once]
-        return pa.table([pa.array(np.repeat(meeting.view(np.int64), sizes[kept])),
-                         pa.array(groups[ranges(edges[kept], sizes[kept])]),
-                         pa.array(np.repeat(~np.isin(meeting, early), sizes[kept]))],
-                        names=["meeting", "prefix_group", "late"])
-    return run
+    rows = table.to_pylist()
+    shingles = np.concatenate([unpack(r["shingles"], r["n"], np.uint64, True) for r in rows])
+    places = np.concatenate([unpack(r["places"], r["n"], np.uint32) for r in rows])
+    groups = np.concatenate([unpack(r["groups"], r["n_groups"], np.int64)[unpack(r["owners"], r["n"], np.uint32)]
+                             for r in rows])
+    order = np.lexsort((groups, shingles))
+    shingles, groups, places = shingles[order], groups[order], places[order]
+    new = np.concatenate([[True], (shingles[1:] != shingles[:-1]) | (groups[1:] != groups[:-1])])
+    shingles, groups, places = shingles[new], groups[new], places[new]
+    edges = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1], [True]]))
+    sizes = np.diff(edges)
+    several = np.flatnonzero(sizes > 1)
+    at = ranges(edges[several], sizes[several])
+    meeting = np.repeat(mix(_sum_by_text(mix(groups.view(np.uint64) + np.uint64(3)), edges))[several], sizes[several])
+    groups, places = groups[at], places[at]
+    order = np.lexsort((places, groups, meeting))
+    meeting, groups, places = meeting[order], groups[order], places[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (meeting[1:] != meeting[:-1]) | (groups[1:] != groups[:-1])
+    return pa.table([meeting[new].view(np.int64), groups[new], places[new].astype(np.int64)],
+                    names=["meeting", "prefix_group", "place"])
 
 
 def _close_enough(percent: int):
@@ -256,10 +282,9 @@ def _close_enough(percent: int):
         for batch in batches:
             if not len(batch):
                 continue
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1)
-                    for c in ("sketch_a", "sketch_b"))
             total = (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy())
-            apart = np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
+            apart = np.array([_apart(a.as_buffer(), b.as_buffer()) for a, b in zip(
+                batch.column("sketch_a"), batch.column("sketch_b"), strict=True)])
             near = pa.array(apart * (100 + percent) <= total * (100 - percent))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(near)
     return run
@@ -286,10 +311,17 @@ def _verify(percent: int):
     return run
 
 
-def _links(pairs: DataFrame, items: DataFrame, keyed: DataFrame, percent: int) -> DataFrame:
-    """Pairs of items (``a`` < ``b``) that reach the similarity."""
+def _links(pairs: DataFrame, items: DataFrame, keyed: DataFrame, percent: int, earlier: list[DataFrame]) -> DataFrame:
+    """Pairs of items (``a`` < ``b``) that reach the similarity.
+
+    ``earlier`` holds the pairs whose sets were compared before; these are not
+    compared again, and the new ones are added.
+    """
+    for compared in earlier:
+        pairs = pairs.join(compared, ["a", "b"], "left_anti")
     side = lambda x: items.select(F.col("item").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
     close = compute_once(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_close_enough(percent), "a long, b long"))
+    earlier.append(close)
     # one document stands for each item that a pair needs
     wanted = close.select(F.explode(F.array("a", "b")).alias("item")).distinct().join(items.select("item", "doc_key"), "item")
     # a table of bits, two megabytes at most, spares the shuffle most texts that no pair needs
@@ -307,7 +339,7 @@ def _links(pairs: DataFrame, items: DataFrame, keyed: DataFrame, percent: int) -
             if len(batch):
                 yield from _item_sets(batch)
 
-    sets = keyed.mapInArrow(needed, "item long, shingles binary")
+    sets = keyed.mapInArrow(needed, "item long, shingles binary").dropDuplicates(["item"])
     return (close.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .mapInArrow(_verify(percent), "a long, b long"))
 
@@ -331,7 +363,7 @@ def _placed(docs: DataFrame, percent: int) -> DataFrame:
     """``similar_documents`` with each row's ``doc_key`` and ``component``, which is null without words."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("doc_id").cast("long"), "text").alias("doc_key"), "text")
     marks = spark.sparkContext.broadcast(frequent_shingles(keyed, parts))
     marks_of = lambda: marks.value
     rows = compute_once(keyed.mapInArrow(
@@ -344,14 +376,14 @@ def _placed(docs: DataFrame, percent: int) -> DataFrame:
     # a prefix has the smallest hashes of its set, so most postings fall in that share of the ranges
     meetings = (keyed.select("text").mapInArrow(
         _postings(marks_of, percent, parts * 100 // max(1, 100 - percent)),
-        "part int, n long, shingles binary, owners binary, n_groups long, groups binary")
-        .groupBy("part").applyInArrow(_meetings(marks_of), "meeting long, prefix_group long, late boolean"))
+        "part int, n long, shingles binary, owners binary, places binary, n_groups long, groups binary")
+        .groupBy("part").applyInArrow(_meetings, "meeting long, prefix_group long, place long"))
     # members of one group share its whole prefix: the group is a meeting of its own
     within = items.groupBy("prefix_group").count().where("count > 1").select(
-        F.col("prefix_group").alias("meeting"), "prefix_group", F.lit(False).alias("late"))
-    # items whose first common shingle is frequent have none of their rare ones in common
-    shared = F.col("n") - F.when(F.col("late"), F.col("n_rare")).otherwise(0)
-    met = compute_once(meetings.union(within).groupBy("meeting", "prefix_group").agg(F.bool_and("late").alias("late"))
+        F.col("prefix_group").alias("meeting"), "prefix_group", F.lit(0).cast("long").alias("place"))
+    # two items have nothing in common before the first shingle at which they meet
+    shared = F.col("n") - F.col("place")
+    met = compute_once(meetings.union(within).groupBy("meeting", "prefix_group").agg(F.min("place").alias("place"))
                        .join(items.select("prefix_group", "item", "n", "n_rare"), "prefix_group")
                        .select("meeting", "item", "n", "n_rare", shared.alias("most"), F.col("item").alias("component")))
 
@@ -375,18 +407,23 @@ def _placed(docs: DataFrame, percent: int) -> DataFrame:
         """Meetings of several components, each item with its component."""
         placed = (placed.drop("component").join(connected_components(links).withColumnRenamed("node", "item"), "item", "left")
                   .withColumn("component", F.coalesce("component", "item")))
+        # an item that meets the others late can link with smaller ones only
+        smallest = placed.groupBy("meeting").agg(F.min("n").alias("smallest"))
+        placed = (placed.join(smallest, "meeting").where((100 + percent) * F.col("most") >= percent * (F.col("n") + F.col("smallest")))
+                  .drop("smallest"))
         mixed = placed.groupBy("meeting").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
         return compute_once(placed.join(mixed, "meeting", "left_semi"))
 
-    links = compute_once(_links(to_pivots(met, [original]), items, keyed, percent))
+    compared: list[DataFrame] = []
+    links = compute_once(_links(to_pivots(met, [original]), items, keyed, percent, compared))
     rest = still_open(met, links)
-    links = compute_once(links.union(_links(to_pivots(rest, [any_other(i) for i in range(MORE_PIVOTS)]), items, keyed, percent)))
+    links = compute_once(links.union(_links(to_pivots(rest, [any_other(i) for i in range(MORE_PIVOTS)]), items, keyed, percent, compared)))
     rest = still_open(rest, links)
     a, b = rest.alias("a"), rest.alias("b")
     across = (a.join(b, (F.col("a.meeting") == F.col("b.meeting")) & (F.col("a.item") < F.col("b.item"))
                      & (F.col("a.component") != F.col("b.component")) & can_link("a", "b"))
               .select(F.col("a.item").alias("a"), F.col("b.item").alias("b")).distinct())
-    links = links.union(_links(across, items, keyed, percent))
+    links = links.union(_links(across, items, keyed, percent, compared))
     whole = connected_components(links).withColumnRenamed("node", "item")
     members = compute_once(items.select("item", "doc_id").join(whole, "item", "left")
                            .withColumn("component", F.coalesce("component", "item")))
@@ -409,12 +446,17 @@ def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     It is the one with the smallest ``doc_id``; rows without one come last.
     Documents without words all stay.
     """
-    placed = _placed(docs, percent)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key")).alias("first")
-    kept = (placed.where("component is not null").groupBy("component").agg(first)
-            .select(F.col("first.doc_key").alias("_key"), F.lit(False).alias("_wordless"))
-            .union(placed.where("component is null").select("doc_key", F.lit(True)).distinct()))
-    # repeated rows have one key, and only those without words are told apart
-    return (docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(kept, "_key")
-            .withColumn("_row", F.when(F.col("_wordless"), F.monotonically_increasing_id()))
-            .dropDuplicates(["_key", "doc_id", "_row"]).select(*docs.columns))
+    placed = compute_once(_placed(docs, percent).where("component is not null").select("component", "doc_id", "doc_key"))
+    first = placed.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")).alias("first"))
+    # most rows stay and share their key with no other, so only the rest is looked up
+    marked = compute_once(placed.groupBy("component", "doc_key").count().join(first, "component")
+                          .select(F.col("doc_key").alias("_key"), (F.col("doc_key") == F.col("first.doc_key")).alias("_stays"), "count")
+                          .where("not _stays or count > 1").select("_key", "_stays"))
+    several = marked.where("_stays").limit(1).count()
+    if marked.count() <= KEYS_SENT_AT_ONCE:
+        marked = F.broadcast(marked)
+    found = docs.withColumn("_key", F.xxhash64(F.col("doc_id").cast("long"), "text")).join(marked, "_key", "left")
+    kept = found.where("_stays is null")
+    if several:
+        kept = kept.union(found.where("_stays").dropDuplicates(["_key"]))
+    return kept.select(*docs.columns)
