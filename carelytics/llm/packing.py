@@ -22,6 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,22 @@ def byte_level_encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def slow_encoding(vocabulary: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(vocabulary)
+
+
+def ids_of(text: str, vocabulary: str) -> list[int]:
+    """Token ids of a text.
+
+    The faster encoder gives up on some texts, such as a million spaces in a row.
+    """
+    try:
+        return byte_level_encoding(vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        return slow_encoding(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def differencing(lengths: list[int], windows: int) -> list[list[int]]:
     """Deal items into at most ``windows`` lists of nearly equal total length.
 
@@ -115,7 +132,6 @@ def deal(lengths: list[int], capacity: int) -> list[list[int]]:
 
 def _pack(vocabulary: str, capacity: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(vocabulary)
         sequence = TaskContext.get().partitionId() << 36
         pieces: list[tuple] = []
         rest: list[tuple] = []
@@ -143,7 +159,7 @@ def _pack(vocabulary: str, capacity: int, with_ids: bool):
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_TEXT], "<u4").tobytes()
+                ids = np.array([*ids_of(text or "", vocabulary), END_OF_TEXT], "<u4").tobytes()
                 start, end = 0, len(ids) // 4
                 while end - start >= capacity:
                     piece(doc_id, ids, start, start + capacity, sequence, 0)
