@@ -7,8 +7,8 @@ shard follow a multinomial distribution whose totals meet the targets.  The
 places of a source then run through its blocks in a pseudorandom order, and
 through all of them before any comes again.
 
-Both orders are permutations worked out for each index alone, by a chain of
-exchanges (the "swap or not" shuffle), so nothing is sorted or kept in memory.
+Both orders are permutations worked out for each index alone, so nothing is
+sorted or kept in memory.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelytics.llm.permutation import shuffled
 from carelytics.llm.storage import compute_once
 from carelytics.sources.tables import read_table
 
@@ -24,23 +25,10 @@ BLOCK_WORDS = 256
 BLOCKS_PER_SHARD = 4096
 SHARE = 1.5
 MOST_REPEATS = 2
-EXCHANGES = 24
 ROWS_PER_BUCKET = 2000
 LOOKUP_STEPS = 4096
 
 
-def shuffled(index: Column, size: Column, key: Column) -> Column:
-    """Place of ``index`` in a pseudorandom order of 0 to ``size`` - 1, different for each key.
-
-    Every exchange pairs each index with another and swaps the two, or not, by
-    a hash of the pair, so no two indexes ever meet.
-    """
-    def exchange(at: Column, number: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, number), size) - at, size)
-        return F.when(F.xxhash64(key, number, F.greatest(at, partner)) % 2 == 0, partner).otherwise(at)
-    return F.aggregate(F.sequence(F.lit(0), F.lit(EXCHANGES - 1)), index, exchange)
-
-
 def source_targets(sizes: DataFrame, weights: list[float], share: float = SHARE, most_repeats: float = MOST_REPEATS) -> DataFrame:
     """Target of each source in words, as the column ``target``.
 
@@ -122,11 +110,11 @@ def mix_sources(docs: DataFrame, weights: list[float], block_words: int = BLOCK_
         F.floor(F.col("first_place") / step), F.floor((F.col("first_place") + F.col("places") - 1) / step))).alias("step"))
     turn = F.col("dealt") - F.col("first_place")
     lap = F.floor(turn / F.col("blocks"))
-    dealt = (spark.range(total).withColumn("dealt", shuffled(F.col("id"), F.lit(total).cast("long"), F.lit("places")))
+    dealt = (spark.range(total).withColumn("dealt", shuffled(F.col("id"), F.lit(total).cast("long"), F.xxhash64))
              .withColumn("step", F.floor(F.col("dealt") / step)).join(owners, "step")
              .where((turn >= 0) & (turn < F.col("places")))
              .select(F.floor(F.col("id") / BLOCKS_PER_SHARD).alias("shard"), (F.col("id") % BLOCKS_PER_SHARD).alias("place"), "source_no",
-                     shuffled(turn % F.col("blocks"), F.col("blocks"), F.struct("source_no", lap)).alias("block")))
+                     shuffled(turn % F.col("blocks"), F.col("blocks"), lambda *x: F.xxhash64("source_no", lap, *x)).alias("block")))
     end = F.col("start") + F.col("size")
     pieces = (rows.where("size > 0").select("source_no", "start", "size", "doc_id", "doc_key", F.explode(F.sequence(
         F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block"))

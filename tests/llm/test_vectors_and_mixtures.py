@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelytics.llm import hard_negatives, source_mixture, vector_codes
+from carelytics.llm.permutation import shuffled
 
 VECTORS = "vec_id long, label int, embedding array<float>, vector string, anchor string, points string"
 
@@ -165,7 +166,7 @@ def test_mixture(sourced):
 
 @pytest.mark.parametrize("size", [1, 2, 7, 1000])
 def test_shuffled_is_a_permutation(spark, size):
-    orders = {tuple(r[0] for r in spark.range(size).select(source_mixture.shuffled(F.col("id"), F.lit(size).cast("long"), F.lit(key))).collect())
+    orders = {tuple(r[0] for r in spark.range(size).select(shuffled(F.col("id"), F.lit(size).cast("long"), lambda *x: F.xxhash64(F.lit(key), *x))).collect())
               for key in ("x", "y", "z")}
     assert all(sorted(order) == list(range(size)) for order in orders)
     assert len(orders) == 3 or size < 10
