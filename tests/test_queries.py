@@ -147,15 +147,65 @@ def test_streams_equal_batch(spark, data_dir):
     stream = streams.home_room_climate_hourly(spark, folder)
     assert stream.count() == batch.count()
     assert stream.join(batch, ["room", "hour_start", "temperature_readings"]).count() == batch.count()
-    latest = streams.home_sensor_latest_state(spark, folder)
-    assert latest.exceptAll(home.home_sensor_latest_state_batch(spark, folder)).count() == 0
-    firsts = streams.home_event_dedup_stream(spark, folder)
-    assert firsts.exceptAll(home.home_event_dedup_batch(spark, folder)).count() == 0
+    same = stream.join(batch, ["room", "hour_start"]).where(
+        (stream.avg_temperature - batch.avg_temperature).between(-1e-9, 1e-9) | batch.avg_temperature.isNull())
+    assert same.count() == batch.count()
+    latest, expected = streams.home_sensor_latest_state(spark, folder), home.home_sensor_latest_state_batch(spark, folder)
+    assert latest.exceptAll(expected).count() == expected.exceptAll(latest).count() == 0
+    firsts, expected = streams.home_event_dedup_stream(spark, folder), home.home_event_dedup_batch(spark, folder)
+    assert firsts.exceptAll(expected).count() == expected.exceptAll(firsts).count() == 0
     consumed = streams.consume_home_events(spark, folder)
     assert consumed.exceptAll(home.decode_events(spark, folder)).count() == 0
     assert home.decode_events(spark, folder).exceptAll(consumed).count() == 0
 
 
+def test_merged_table_after_stops(spark, scratch):
+    from carelytics.streaming.runtime import merge_batch, read_merged
+
+    path = os.path.join(scratch, "merged", "table")
+    batch = lambda *rows: spark.createDataFrame(rows, "k string, h long, v long")
+    stored = lambda: sorted(map(tuple, read_merged(spark, path).collect()), key=str)
+    merge_batch(batch(("a", 1, 1), (None, 1, 2), ("b", None, 3)), 0, path, ["k", "h"])
+    merge_batch(batch((None, 1, 20), ("c", 1, 4)), 1, path, ["k", "h"])
+    merged = sorted([("a", 1, 1), (None, 1, 20), ("b", None, 3), ("c", 1, 4)], key=str)
+    assert stored() == merged
+    # stopped while the next version was written: the last whole one counts
+    batch(("a", 1, 99)).write.mode("overwrite").parquet(f"{path}/snapshot=0")
+    assert stored() == merged
+    for _ in range(2):  # stopped after it was written, so the batch comes again
+        merge_batch(batch(("a", 1, 5)), 2, path, ["k", "h"])
+        assert stored() == sorted([("a", 1, 5), *[r for r in merged if r[0] != "a"]], key=str)
+
+
+@pytest.mark.parametrize("job,table,keys", [
+    (streams.home_sensor_latest_state, "smart_home_messages", ["sensor_id"]),
+    (streams.home_room_climate_hourly, "smart_home_messages", ["room", "hour_start"]),
+    (streams.stream_threshold_alerts, "activity_anomalies", ["subject_id", "bucket_start"])])
+def test_stored_stream_tables_hold_each_key_once(spark, data_dir, scratch, job, table, keys):
+    """Files that arrive between two runs change stored rows instead of adding versions."""
+    from carelytics.session import stream_output
+    from carelytics.streaming.runtime import read_merged
+
+    folder = os.path.join(scratch, f"merging-{job.__name__}")
+    frame = pd.read_parquet(os.path.join(data_dir, "odd", f"{table}.parquet"))
+    os.makedirs(os.path.join(folder, f"{table}.parquet"))
+    settings = pd.read_parquet(os.path.join(data_dir, "odd", "alert_settings.parquet"))
+    settings.to_parquet(os.path.join(folder, "alert_settings.parquet"))
+    for i in range(3):
+        frame.iloc[i::3].to_parquet(os.path.join(folder, f"{table}.parquet", f"part-{i}.parquet"), coerce_timestamps="us")
+        result = job(spark, folder)
+    stored = read_merged(spark, stream_output(spark, job.__name__, f"{folder}/{table}.parquet"))
+    assert stored.count() == stored.select(*keys).distinct().count() > 0
+    whole = os.path.join(scratch, f"whole-{job.__name__}")
+    os.makedirs(whole)
+    frame.to_parquet(os.path.join(whole, f"{table}.parquet"), coerce_timestamps="us")
+    settings.to_parquet(os.path.join(whole, "alert_settings.parquet"))
+    at_once = job(spark, whole)
+    key = lambda r: str([r[k] for k in keys])
+    for a, b in zip(sorted(result.collect(), key=key), sorted(at_once.collect(), key=key), strict=True):
+        assert all(x == y or x == pytest.approx(y, nan_ok=True) for x, y in zip(a, b, strict=True))
+
+
 def test_stream_resumes_without_repeats(spark, data_dir, scratch):
     # The fact table is split into two files that arrive one after the other.
     source = os.path.join(data_dir, "sf0.01", "activity_facts.parquet")
