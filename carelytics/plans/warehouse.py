@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from carelytics.operators import warehouse
 from carelytics.plans.recordings import cleaned
-from carelytics.schemas import DIMENSIONS, FACT_CHANNELS, FACT_COLUMNS
-from carelytics.session import source_output, table_path
+from carelytics.schemas import DIMENSIONS, FACT_CHANNELS, FACT_COLUMNS, FACT_SCHEMA, FACT_TABLE
+from carelytics.session import path_exists, table_path
 from carelytics.sources.tables import read_table
 
 
@@ -21,48 +21,66 @@ def new_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_facts(spark: SparkSession, path: str) -> DataFrame:
-    """A stored fact table; Spark would guess a narrower type for the subject in folder names."""
-    return spark.read.parquet(path).select(*FACT_COLUMNS).withColumn("subject_id", F.col("subject_id").cast("bigint"))
+    return spark.read.schema(FACT_SCHEMA).parquet(path)
 
 
-def load_activity_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Append all subjects' new fact rows in one write and return exactly the rows appended.
+def fact_table(spark: SparkSession, folder: str, target: str | None = None) -> str:
+    """Path of the stored fact table that loads, reloads and clean-ups share.
+
+    ``target`` names it; it starts as a copy of the folder's ``activity_facts``
+    unless it is complete already.  Without a name, a job works on a new copy, so
+    that its result depends on the folder alone.
+    """
+    target = target or table_path(spark, f"{FACT_TABLE}-{uuid.uuid4().hex}")
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        warehouse.write_facts(read_table(spark, folder, FACT_TABLE), target, mode="overwrite")
+    return target
+
+
+def new_batch(rows: DataFrame, target: str) -> DataFrame:
+    """Work out the rows for a fact table once, and keep them beside it.
+
+    Writing to the table then never reads from it, and a stop in between loses nothing.
+    """
+    path = f"{target}_batches/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def append_facts(batch: DataFrame, target: str) -> DataFrame:
+    """Append a batch to a fact table in one write; returns the batch.
 
-    Each load is a partition ``load_id`` of the table.  The number of rows
-    written is observed during the write itself and kept in
-    ``<target>_loads`` with the load's id and time.
+    The number of rows is counted during the write and noted in ``<target>_loads``.
     """
-    path = target or table_path(spark, "activity_facts_loaded")
-    load = uuid.uuid4().hex
-    written = warehouse.write_facts(new_fact_rows(spark, folder), f"{path}/load_id={load}")
-    spark.createDataFrame([(load, written)], "load_id string, rows_appended bigint") \
-        .withColumn("loaded_at", F.current_timestamp()) \
-        .write.mode("append").parquet(f"{path}_loads")
-    return stored_facts(spark, f"{path}/load_id={load}")
+    spark = batch.sparkSession
+    written = warehouse.write_facts(batch, target)
+    spark.createDataFrame([(written,)], "rows_appended bigint").withColumn("loaded_at", F.current_timestamp()) \
+        .write.mode("append").parquet(f"{target}_loads")
+    return batch
+
+
+def load_activity_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Append all subjects' new fact rows to the fact table in one write; returns exactly the rows appended."""
+    target = fact_table(spark, folder, target)
+    return append_facts(new_batch(new_fact_rows(spark, folder), target), target)
 
 
 def reload_subject_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Replace the batch's subjects in a stored fact table, leaving other subjects as stored.
+    """Replace the new rows' subjects in the fact table, leaving other subjects as stored.
 
-    The stored table is partitioned by subject, so the reload is a dynamic
-    partition overwrite; running it again writes the same partitions.  The
-    first reload starts the table from ``activity_facts``.
+    The table is partitioned by subject, so only their folders are written
+    over; running it again writes the same rows.
     """
-    path = target or source_output(spark, "activity_facts_reloaded", folder)
-    existing = read_table(spark, folder, "activity_facts").select(*FACT_COLUMNS)
-    warehouse.write_facts(existing, path, mode="ignore")
-    batch = new_fact_rows(spark, folder)
-    warehouse.replace_subjects(batch, path)
-    return stored_facts(spark, path)
+    target = fact_table(spark, folder, target)
+    warehouse.replace_subjects(new_batch(new_fact_rows(spark, folder), target), target)
+    return stored_facts(spark, target)
 
 
 def dedupe_activity_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """One row per (subject_id, timestamp), written over the stored fact table."""
-    path = target or table_path(spark, "activity_facts")
-    deduped = warehouse.dedupe_facts(read_table(spark, folder, "activity_facts"))
-    deduped.hint("rebalance", "subject_id").write.mode("overwrite") \
-        .partitionBy("subject_id").parquet(path)
-    return stored_facts(spark, path)
+    """Write one row per (subject_id, timestamp) over the fact table."""
+    target = fact_table(spark, folder, target)
+    warehouse.write_facts(new_batch(warehouse.dedupe_facts(stored_facts(spark, target)), target), target, mode="overwrite")
+    return stored_facts(spark, target)
 
 
 def load_dimensions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

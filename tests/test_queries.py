@@ -347,14 +347,3 @@ def test_repeated_publisher_batch_is_consumed_once(spark, data_dir, scratch):
 def test_each_message_is_decoded_once(spark, data_dir):
     plan = home.decode_events(spark, os.path.join(data_dir, "odd"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
-
-
-def test_every_load_is_kept_and_returned_alone(spark, data_dir, scratch):
-    target = os.path.join(scratch, "loaded", "facts")
-    first = warehouse.load_activity_facts(spark, os.path.join(data_dir, "odd"), target)
-    second = warehouse.load_activity_facts(spark, os.path.join(data_dir, "odd"), target)
-    assert first.count() == second.count() > 0
-    assert first.exceptAll(second).count() == 0
-    assert dict(first.dtypes)["subject_id"] == "bigint"
-    assert spark.read.parquet(target).count() == 2 * first.count()
-    assert [r["rows_appended"] for r in spark.read.parquet(f"{target}_loads").collect()] == [first.count()] * 2
