@@ -21,14 +21,13 @@ percentile of the training scores, so negative means anomalous.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,52 +137,41 @@ class ForestModel:
             total += tree
         return -np.power(2.0, -total / len(path) / norm)
 
-    def to_json(self) -> str:
-        return json.dumps({"psi": self.psi, "offset": self.offset, "columns": list(self.columns)})
 
+def tree_samples(rows: DataFrame, keys: Sequence[str], num_trees: int, size: int, share: float, seed: int) -> DataFrame:
+    """For each ``tree_id`` the ``size`` rows of the whole table with the smallest hashes.
 
-def _key_hash(seed: int, keys: Sequence[str], salt=None):
-    parts = [F.lit(seed)] + ([salt] if salt is not None else []) + [F.col(k) for k in keys]
-    return F.xxhash64(*parts)
+    ``share`` is a part of the rows that surely holds them.  Every row finds out
+    by itself which trees may take it, and every partition keeps the best few
+    for each tree, so nothing is sorted as a whole.
+    """
+    draw = lambda tree: F.xxhash64(F.lit(seed), tree, *keys)
+    limit = int(-(2**63) + share * (2**64 - 2**12)) if share < 1 else 2**63 - 1
+    trees = F.filter(F.sequence(F.lit(0), F.lit(num_trees - 1)), lambda tree: draw(tree) <= F.lit(limit).cast("long"))
+    drawn = rows.withColumn("tree_id", F.explode(trees)).withColumn("_draw", draw(F.col("tree_id")))
+    pick = Window.partitionBy("tree_id").orderBy("_draw", *keys)
+    return drawn.withColumn("_rank", F.row_number().over(pick)).where(F.col("_rank") <= size)
 
 
 def fit_forest(rows: DataFrame, keys: Sequence[str] = ("subject_id", "timestamp"),
                columns: Sequence[str] = FACT_CHANNELS, num_trees: int = 100,
                max_samples: int = 256, seed: int = 42) -> tuple[pd.DataFrame, int]:
     """Grow the trees; returns the node table (bounded by trees x nodes per tree) and psi."""
-    from pyspark import StorageLevel
-    from pyspark.sql import Window
-
-    pool_size = num_trees * max_samples
-    feats = [F.col(c).cast("double").alias(c) for c in columns]
-    hashed = rows.select(*keys, *feats, _key_hash(seed, keys).alias("_h"))
-    # The pool is at most pool_size rows; it is kept so that it is drawn once.
-    # Hashes are even, so a limit on them leaves about twice the pool to sort.
-    share = min(1.0, 2 * pool_size / max(1, rows.count()))
-    pool = (hashed.where(F.col("_h") <= int(-(2**63) + share * (2**64 - 2**12)) if share < 1 else F.lit(True))
-            .orderBy("_h", *keys).limit(pool_size).persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        n = pool.count()
-        psi = min(max_samples, n)
-        max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-        trees = F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))).alias("tree_id")
-        per_tree = pool.select("*", trees).withColumn(
-            "_th", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("_h")))
-        pick = Window.partitionBy("tree_id").orderBy("_th", "_h")
-        samples = (per_tree.withColumn("_r", F.row_number().over(pick))
-                   .where(F.col("_r") <= psi).drop("_r"))
-        cols = list(columns)
-
-        def grow(group: pd.DataFrame) -> pd.DataFrame:
-            group = group.sort_values(["_th", "_h"], kind="mergesort")
-            tree_id = int(group["tree_id"].iloc[0])
-            nodes = grow_tree(group[cols].to_numpy(dtype=float), tree_id, seed, max_depth)
-            return pd.DataFrame(nodes, columns=[f.name for f in NODE_SCHEMA.fields])
-
-        nodes = samples.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
-    finally:
-        pool.unpersist()
-    return nodes, psi
+    n = rows.count()
+    psi = min(max_samples, n)
+    max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
+    cols = list(columns)
+
+    def grow(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("_rank")
+        tree_id = int(group["tree_id"].iloc[0])
+        nodes = grow_tree(group[cols].to_numpy(dtype=float), tree_id, seed, max_depth)
+        return pd.DataFrame(nodes, columns=[f.name for f in NODE_SCHEMA.fields])
+
+    feats = rows.select(*keys, *[F.col(c).cast("double").alias(c) for c in columns])
+    # about twice as many rows as a tree needs, so that none goes short
+    samples = tree_samples(feats, keys, num_trees, psi, min(1.0, 2 * psi / max(1, n)), seed)
+    return samples.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas(), psi
 
 
 def score_column(spark: SparkSession, model: ForestModel):

@@ -7,15 +7,18 @@ timestamp, is_anomaly, anomaly_score) and keep their fitted models under
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelytics.operators import forest, kmeans
+from carelytics.plans.warehouse import new_batch
 from carelytics.schemas import ANOMALY_TABLE, FACT_CHANNELS
-from carelytics.session import model_location, table_path
-from carelytics.sources.tables import read_facts
+from carelytics.session import model_location, path_exists, table_path
+from carelytics.sources.tables import distinct_facts, read_facts, read_table
 
 ANOMALY_COLUMNS = ["subject_id", "timestamp", "is_anomaly", "anomaly_score"]
 
@@ -127,6 +130,32 @@ def forest_anomaly_detection(spark: SparkSession, folder: str, output: str | Non
     return spark.read.parquet(out).select(*ANOMALY_COLUMNS)
 
 
+def stored_forest(spark: SparkSession, folder: str, model_dir: str | None = None) -> forest.ForestModel:
+    """The forest kept by ``forest_anomaly_detection``, fitted now if none is stored."""
+    models = model_dir or model_location(spark, "iforest", f"{folder}/activity_facts.parquet")
+    if not path_exists(spark, f"{models}/meta/_SUCCESS"):
+        forest_anomaly_detection(spark, folder, output=f"{models}/training_flags", model_dir=models)
+    return load_forest(spark, models)
+
+
+def score_new_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Score the long-term facts without stored detector output and append the results; returns them.
+
+    ``target`` names the stored output, which starts as a copy of the folder's
+    ``longterm_anomalies``; without a name, the job works on a new copy.
+    Readings with a missing channel are not scored.
+    """
+    target = target or table_path(spark, f"longterm_anomalies-{uuid.uuid4().hex}")
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        read_table(spark, folder, "longterm_anomalies").select(*ANOMALY_COLUMNS).write.mode("overwrite").parquet(target)
+    done = spark.read.parquet(target).select("subject_id", "timestamp")
+    facts = read_table(spark, folder, "longterm_facts").where(" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in FACT_CHANNELS))
+    new = distinct_facts(facts.join(done, ["subject_id", "timestamp"], "left_anti"))
+    scored = new_batch(forest.apply_model(new, stored_forest(spark, folder)).select(*ANOMALY_COLUMNS), target)
+    scored.write.mode("append").parquet(target)
+    return scored
+
+
 # --- Reference SQL -----------------------------------------------------------
 
 _COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in FACT_CHANNELS)

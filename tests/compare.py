@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = ["raw_recordings", "log_lines", "activity_facts", "activity_anomalies", "subject_dim",
           "activity_dim", "sensor_dim", "anomaly_dim", "alert_settings", "viewer_access",
-          "smart_home_messages"]
+          "smart_home_messages", "sensor_channels", "home_register", "longterm_facts", "longterm_anomalies"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
