@@ -51,9 +51,9 @@ def encode(events: DataFrame) -> DataFrame:
     ts = F.date_format(F.col("event_time"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     doc = F.to_json(F.struct(F.col("sensor_id"), ts.alias("timestamp"), F.col("room"),
                              data.alias("data")))
-    # to_json quotes NaN, and a quoted one would be read as text
+    # to_json quotes NaN and infinite numbers, and quoted ones would be read as text
     numbers = "|".join(k for k, v in DATA_FIELDS.items() if isinstance(v, DoubleType))
-    doc = F.regexp_replace(doc, f'([{{,]"(?:{numbers})":)"NaN"', "$1NaN")
+    doc = F.regexp_replace(doc, f'([{{,]"(?:{numbers})":)"(NaN|-?Infinity)"', "$1$2")
     return events.select("msg_offset", F.encode(doc, "UTF-8").alias("value"))
 
 
@@ -100,24 +100,61 @@ def leak_alerts(events: DataFrame) -> DataFrame:
             .drop("_worst"))
 
 
-def inactivity_gaps(events: DataFrame, min_gap_seconds: int = 6 * 3600) -> DataFrame:
-    """Stretches longer than ``min_gap`` between consecutive detected motions per sensor.
+def gaps_between(signs: DataFrame, key: str, min_gap_seconds: int) -> DataFrame:
+    """Stretches longer than ``min_gap`` between consecutive times ``t`` of each key.
 
-    The previous motion time comes from a blocked one-row rolling frame, so
-    a sensor that reports most of the messages is still spread over tasks.
+    The earlier time comes from a blocked one-row rolling frame, so a key with
+    most of the signs is still spread over tasks.
     """
-    motions = (events.where(F.col("motion_detected") & F.col("sensor_id").isNotNull())
-               .select("sensor_id", F.col("event_time").cast("timestamp_ntz").alias("t"))
-               .distinct())
-    framed = rolling(motions, ["sensor_id"], ["t"], [("_prev", "min", "t")],
+    framed = rolling(signs.select(key, "t").distinct(), [key], ["t"], [("_prev", "min", "t")],
                      preceding=1, following=0, frame_count="_rows")
     gap = F.unix_micros(F.col("t").cast("timestamp")) - F.unix_micros(F.col("_prev").cast("timestamp"))
     return (framed.where((F.col("_rows") == 2) & (gap > F.lit(min_gap_seconds * 1_000_000)))
-            .select("sensor_id", F.col("_prev").cast("timestamp").alias("gap_start"),
+            .select(key, F.col("_prev").cast("timestamp").alias("gap_start"),
                     F.col("t").cast("timestamp").alias("gap_end"),
                     (gap / F.lit(3_600_000_000.0)).alias("gap_hours")))
 
 
+def motions(events: DataFrame) -> DataFrame:
+    """Sensor and time ``t`` of every detected motion."""
+    return (events.where(F.col("motion_detected") & F.col("sensor_id").isNotNull())
+            .select("sensor_id", F.col("event_time").cast("timestamp_ntz").alias("t")).distinct())
+
+
+def inactivity_gaps(events: DataFrame, min_gap_seconds: int = 6 * 3600) -> DataFrame:
+    """Stretches longer than ``min_gap`` between consecutive detected motions per sensor."""
+    return gaps_between(motions(events), "sensor_id", min_gap_seconds)
+
+
+def residents_of(register: DataFrame) -> DataFrame:
+    """Each sensor with everyone who lives in a home where it is fitted."""
+    sensors = register.where("sensor_id IS NOT NULL").select("home_id", "sensor_id").distinct()
+    people = register.where("subject_id IS NOT NULL").select("home_id", "subject_id").distinct()
+    return sensors.join(people, "home_id").select("sensor_id", "subject_id").distinct()
+
+
+def silence_gaps(events: DataFrame, readings: DataFrame, register: DataFrame, min_gap_seconds: int = 12 * 3600) -> DataFrame:
+    """Stretches in which a resident neither moves with the wearable nor is detected at home.
+
+    ``readings`` are fact rows; activities 4 to 12 are movements.  Everyone in a
+    home shares the motions detected there.
+    """
+    people = register.where("subject_id IS NOT NULL").select("subject_id").distinct()
+    worn = (readings.where(F.col("activity_id").between(4, 12)).select("subject_id", F.col("timestamp").alias("t")).distinct()
+            .join(people, "subject_id", "left_semi"))
+    seen = motions(events).join(residents_of(register), "sensor_id").select("subject_id", "t")
+    return gaps_between(worn.unionByName(seen), "subject_id", min_gap_seconds)
+
+
+def alert_feed(leaks: DataFrame, silences: DataFrame, register: DataFrame, viewers: DataFrame) -> DataFrame:
+    """One row for each alert, resident concerned and viewer who may see that resident."""
+    alerts = (leaks.join(residents_of(register), "sensor_id")
+              .select("subject_id", F.lit("water_leak").alias("kind"), F.col("first_detected").alias("alert_time"), "sensor_id")
+              .union(silences.select("subject_id", F.lit("resident_silence"), "gap_start", F.lit(None).cast("string"))))
+    granted = viewers.select("viewer_id", "viewer_role", "subject_id").distinct()
+    return alerts.join(granted, "subject_id").select("viewer_id", "viewer_role", "subject_id", "kind", "alert_time", "sensor_id")
+
+
 def late_event_report(messages: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC day of event time: deliveries, late deliveries and the longest delay."""
     events = decode(messages, keep=("received_at",)).where(F.col("event_time").isNotNull())

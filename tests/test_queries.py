@@ -139,6 +139,47 @@ def test_encode_round_trip(spark, data_dir):
     assert again.exceptAll(decoded).count() == 0 and decoded.exceptAll(again).count() == 0
 
 
+def test_infinite_numbers_survive_encoding(spark):
+    from carelytics.operators import home as ops
+
+    # invented messages
+    values = ['{"data": {"temperature": %s, "device": "Infinity"}}' % x for x in ("Infinity", "-Infinity", "NaN", "1.5")]
+    decoded = ops.decode(spark.createDataFrame([(i, 0, v) for i, v in enumerate(values)], "msg_offset long, received_at long, value string"))
+    again = ops.decode(ops.encode(decoded).selectExpr("msg_offset", "0 AS received_at", "CAST(value AS STRING) AS value"))
+    assert [(str(r.temperature), r.device) for r in again.orderBy("msg_offset").collect()] == [
+        (x, "Infinity") for x in ("inf", "-inf", "nan", "1.5")]
+
+
+def test_silence_and_alert_feed(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    table = lambda name: pd.read_parquet(os.path.join(folder, f"{name}.parquet"))
+    register = table("home_register")
+    fitted, living = collections.defaultdict(set), collections.defaultdict(set)
+    for home_id, sensor, subject in zip(register.home_id, register.sensor_id, register.subject_id, strict=True):
+        if isinstance(sensor, str):
+            fitted[sensor].add(home_id)
+        if pd.notna(subject):
+            living[home_id].add(int(subject))
+    people = lambda sensor: {s for h in fitted.get(sensor, ()) for s in living[h]}
+    signs = collections.defaultdict(set)
+    for r in home.decode_events(spark, folder).where("motion_detected AND event_time IS NOT NULL").collect():
+        for subject in people(r.sensor_id):
+            signs[subject].add(pd.Timestamp(r.event_time))
+    for facts_table in (table("activity_facts"), table("longterm_facts")):
+        for subject, when in facts_table.loc[facts_table.activity_id.between(4, 12), ["subject_id", "timestamp"]].itertuples(index=False):
+            if any(subject in x for x in living.values()):
+                signs[subject].add(when)
+    gaps = {(s, a, b) for s, times in signs.items() for a, b in zip(sorted(times), sorted(times)[1:]) if b - a > pd.Timedelta(hours=12)}
+    got = home.resident_silence_alerts(spark, folder).collect()
+    assert gaps and sorted((r.subject_id, pd.Timestamp(r.gap_start), pd.Timestamp(r.gap_end)) for r in got) == sorted(gaps)
+    viewers = set(table("viewer_access")[["viewer_id", "viewer_role", "subject_id"]].itertuples(index=False, name=None))
+    alerts = [(s, "resident_silence", a, None) for s, a, _ in gaps]
+    alerts += [(s, "water_leak", pd.Timestamp(r.first_detected), r.sensor_id) for r in home.home_leak_alerts(spark, folder).collect() for s in people(r.sensor_id)]
+    expected = [(v, role, *alert) for alert in alerts for v, role, subject in viewers if subject == alert[0]]
+    feed = [(r.viewer_id, r.viewer_role, r.subject_id, r.kind, pd.Timestamp(r.alert_time), r.sensor_id) for r in home.home_alert_feed(spark, folder).collect()]
+    assert sorted(feed, key=str) == sorted(expected, key=str)
+
+
 def test_streams_equal_batch(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     assert diff(streams.stream_threshold_alerts(spark, folder), monitoring.THRESHOLD_ALERTS_SQL,
