@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from carelytics.llm.storage import compute_once
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and the sum of their hashes, the same for the same edges in any order."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each node of ``links`` (``a``, ``b``).
 
@@ -18,6 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = compute_once(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = _fingerprint(edges)
     while True:
         # every larger neighbour of a node is pointed at its smallest neighbour
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -28,10 +34,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = (large.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(low.select("a", F.col("low").alias("b"))).distinct())
-        following = compute_once(small)
-        changed = following.exceptAll(edges).limit(1).count() + edges.exceptAll(following).limit(1).count()
-        edges = following
-        if not changed:
+        edges = compute_once(small)
+        now = _fingerprint(edges)
+        if now == before:
             break
+        before = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -30,7 +30,7 @@ from carelytics.llm.wordhash import STEP, hash_runs, hash_words, mix, pack, rang
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-FREQUENT_BITS = 26
+FREQUENT_BITS = 25
 FREQUENT_SHINGLES = 1 << 22
 FREQUENT_FROM = (8, 128, 2048)
 SHINGLES_PER_BLOCK = 1 << 21
