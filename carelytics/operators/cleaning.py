@@ -111,7 +111,8 @@ def standardize(df: DataFrame, by: Sequence[str] = ("subject_id",),
     stats = series_stats(df, by, channels).select(
         *by, *[F.col(f"{c}__mean") for c in channels],
         *[F.col(f"{c}__{kind}") for c in channels])
-    joined = df.join(stats, list(by), "inner")
+    # every series has statistics, and a left join costs nothing where only other columns are read
+    joined = df.dropna(subset=list(by)).join(stats, list(by), "left")
     replaced = {c: safe_ratio(F.col(c).cast("double") - F.col(f"{c}__mean"),
                               F.col(f"{c}__{kind}")) for c in channels}
     return joined.withColumns(replaced).select(*df.columns)

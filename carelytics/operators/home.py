@@ -9,7 +9,7 @@ the decoder work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -133,6 +133,36 @@ def residents_of(register: DataFrame) -> DataFrame:
     return sensors.join(people, "home_id").select("sensor_id", "subject_id").distinct()
 
 
+def last_motions(anomalies: DataFrame, events: DataFrame, register: DataFrame) -> DataFrame:
+    """For each anomaly of a registered resident, where motion was last detected at home.
+
+    ``anomalies`` has ``subject_id`` and ``timestamp`` (UTC) and may repeat.  Of
+    motions at the same time the one delivered last counts, then the smaller
+    home.  Readings and motions meet day by day; from earlier days only the last
+    motion of each is carried on, so no task holds all motions of a home.
+    """
+    people = register.where("subject_id IS NOT NULL").select("home_id", "subject_id").distinct()
+    sensors = register.where("sensor_id IS NOT NULL").select("home_id", "sensor_id").distinct()
+    seen = (events.where("motion_detected AND event_time IS NOT NULL AND room IS NOT NULL")
+            .join(sensors, "sensor_id").join(people, "home_id")
+            .select("subject_id", F.col("event_time").alias("t"), F.struct(
+                F.col("event_time").alias("last_motion"), "msg_offset", (-F.col("home_id")).alias("home"), "sensor_id",
+                normalised_room(F.col("room")).alias("room")).alias("motion")))
+    asked = (anomalies.select("subject_id", "timestamp").distinct().join(people.select("subject_id").distinct(), "subject_id", "left_semi")
+             .select("subject_id", F.col("timestamp").cast("timestamp").alias("t"), "timestamp"))
+    both = seen.unionByName(asked, allowMissingColumns=True).withColumn("day", F.to_date("t"))
+
+    earlier_days = Window.partitionBy("subject_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.groupBy("subject_id", "day").agg(F.max("motion").alias("motion"))
+               .select("subject_id", "day", F.max("motion").over(earlier_days).alias("carried")))
+    so_far = Window.partitionBy("subject_id", "day").orderBy("t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (both.withColumn("motion", F.max("motion").over(so_far)).where("timestamp IS NOT NULL")
+             .join(carried, ["subject_id", "day"]).withColumn("motion", F.coalesce("motion", "carried")))
+    elapsed = F.unix_micros("t") - F.unix_micros("motion.last_motion")
+    return found.select("subject_id", "timestamp", (-F.col("motion.home")).alias("home_id"), "motion.sensor_id", "motion.room",
+                        "motion.last_motion", (elapsed / 60_000_000).alias("minutes_since"))
+
+
 def silence_gaps(events: DataFrame, readings: DataFrame, register: DataFrame, min_gap_seconds: int = 12 * 3600) -> DataFrame:
     """Stretches in which a resident neither moves with the wearable nor is detected at home.
 

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelytics.session import compute_once
+
 DEFAULT_BLOCK_ROWS = 8192
 CHUNKS_PER_SPAN = 4096
 
@@ -65,12 +67,15 @@ def dense_positions(df: DataFrame, by: Sequence[str], order: Sequence[str],
     a chunk has many chunks.  Every step is a deterministic function of the data, so a
     recomputed task gives the same numbers, and no task holds a whole
     series.
+
+    The sizes are counted once, in a pass that reads the key columns alone, and
+    stored; the rows themselves are read in one further pass.
     """
     chunk_keys = [*order[:-1], "_chunk"]
     chunked = df.withColumn("_chunk", _chunk_of(df, order[-1], chunk_rows))
     within = Window.partitionBy(*by, *chunk_keys).orderBy(*order)
     numbered = chunked.withColumn("_rank", F.row_number().over(within) - 1)
-    sizes = numbered.groupBy(*by, *chunk_keys).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = compute_once(chunked.groupBy(*by, *chunk_keys).agg(F.count(F.lit(1)).alias("_n")))
     span_keys = [*order[:-1], "_span"]
     spanned = sizes.withColumn("_span", F.floor(F.col("_chunk") / CHUNKS_PER_SPAN))
 
