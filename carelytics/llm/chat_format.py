@@ -22,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelytics.llm.storage import bound_batches, compute_once
+from carelytics.llm.storage import bound_batches
+from carelytics.session import compute_once
 from carelytics.sources.tables import read_table
 
 # States: nothing yet, then the role of the last turn.

@@ -16,7 +16,8 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelytics.llm.storage import compute_once, documents, shared_folder
+from carelytics.llm.storage import documents, shared_folder
+from carelytics.session import compute_once
 
 BUCKETS = 64
 WHITE_SPACE = " \t\n\x0b\x0c\r"

@@ -15,7 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelytics.llm.storage import compute_once, documents
+from carelytics.llm.storage import documents, shared_folder
+from carelytics.session import compute_once
 
 # Rules that object to a text: a count, what it is divided by, and the ratio
 # from which the rule votes bad.  Below it the rule doesn't vote.
@@ -112,14 +113,13 @@ def estimate(patterns: list[tuple[tuple[int, ...], int]], rounds: int = ROUNDS)
     return weights
 
 
-def learn(measured: DataFrame) -> Column:
-    """Probability that a measured document is good, learned from all of them.
+def learn(judged: DataFrame, rules: dict[str, Column]) -> Column:
+    """Probability that a document is good by the votes of ``rules``, learned from all of them.
 
     The driver receives one count for each pattern of votes, of which eight
     rules have 256 at most.
     """
-    rules = votes()
-    counted = measured.select([v.alias(name) for name, v in rules.items()]).groupBy(*rules).count().orderBy(*rules).collect()
+    counted = judged.select([v.alias(name) for name, v in rules.items()]).groupBy(*rules).count().orderBy(*rules).collect()
     weights = estimate([(tuple(row)[:-1], row[-1]) for row in counted])
     odds = F.lit(0.0)
     for vote, weight in zip(rules.values(), weights, strict=True):
@@ -136,16 +136,24 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     ignored.
     """
     measured = compute_once(measure(docs.select("doc_id", "text")).drop("text"))
-    return (measured.withColumn("base_failed", base_failed()).withColumn("p_good", learn(measured))
+    return (measured.withColumn("base_failed", base_failed()).withColumn("p_good", learn(measured, votes()))
             .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= 0.5)))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that ``judge_documents`` would keep, as whole rows."""
+    """The documents that ``judge_documents`` would keep, as whole rows.
+
+    Texts are measured once: every row's votes are written to shared storage,
+    with the row itself unless it fails the base rule.
+    """
+    spark, rules = docs.sparkSession, votes()
     measured = measure(docs.select(F.struct(*docs.columns).alias("doc"), "text"))
-    good = ~base_failed() & (learn(measured.drop("doc")) >= 0.5)
-    # not a filter: Spark would move it below the measures and repeat their steps for every word
-    return measured.select(F.inline(F.when(good, F.array("doc"))))
+    voted = measured.select(F.when(~base_failed(), F.col("doc")).alias("doc"), *[v.cast("byte").alias(name) for name, v in rules.items()])
+    path = shared_folder(spark, "quality-votes")
+    voted.write.parquet(path)
+    voted = spark.read.parquet(path)
+    good = learn(voted, {name: F.col(name) for name in rules}) >= 0.5
+    return voted.where(F.col("doc").isNotNull() & good).select("doc.*")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

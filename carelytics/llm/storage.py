@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from carelytics.session import checkpoint_dir
 from carelytics.sources.tables import read_table
 
-# Documents vary a thousandfold in length, so batches for Python are bounded
-# by rows; with whole texts a thousand rows are a few megabytes.
+# Documents vary a thousandfold in length, so batches for Python are bounded by
+# rows and by bytes.  A longer text makes a batch of its own.
 ROWS_PER_BATCH = 1000
+BYTES_PER_BATCH = 32 << 20
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,21 +24,9 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 def bound_batches(spark: SparkSession) -> None:
     """Keep the texts of one Arrow batch within a worker's memory."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_BATCH))
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name on the storage that the driver and executors share."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def compute_once(df: DataFrame) -> DataFrame:
-    """Write a narrow intermediate table to the shared checkpoint folder.
-
-    It survives lost executors, and later steps read it instead of repeating
-    the work.  Where the session names no checkpoint folder, one in the
-    warehouse is set.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_dir(df.sparkSession))
-    return df.checkpoint()
