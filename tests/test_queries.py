@@ -268,6 +268,37 @@ def test_stream_resumes_without_repeats(spark, data_dir, scratch):
     assert total_windows == 5 * readings_with_ecg
 
 
+def test_first_rows_are_appended_once(spark, scratch, monkeypatch):
+    """Repeats within a batch, in later ones and after a failure add nothing."""
+    from carelytics.streaming import runtime
+
+    folder, out, checkpoint = (os.path.join(scratch, "firsts", x) for x in ("in", "out", "checkpoint"))
+    append = runtime._append_batch
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, "number long, k string, v string").write.mode("append").parquet(f"{folder}/rows.parquet")
+
+    def run():
+        runtime.append_firsts(runtime.read_stream(spark, folder, "rows"), out, checkpoint, ["k"], "number")
+
+    def fail(batch, number, path):
+        assert batch.count() == 2
+        raise OSError("no room")
+
+    arrive((5, "a", "late"), (2, "a", "first"), (3, "b", None))
+    monkeypatch.setattr(runtime, "_append_batch", fail)
+    with pytest.raises(Exception, match="no room"):
+        run()
+    monkeypatch.setattr(runtime, "_append_batch", append)
+    run()
+    arrive((1, "a", "again"), (9, "c", "late"), (8, "c", "first"))
+    run()
+    append(spark.createDataFrame([(8, "c", "first")], "number long, k string, v string"), 1, out)
+    run()
+    rows = spark.read.parquet(out).select("number", "k", "v").collect()
+    assert sorted(map(tuple, rows)) == [(2, "a", "first"), (3, "b", None), (8, "c", "first")]
+
+
 def test_forest_job_flags_a_tenth(spark, data_dir):
     out = detection.forest_anomaly_detection(spark, os.path.join(data_dir, "sf0.01"))
     share = out.agg({"is_anomaly": "avg"}).first()[0]
