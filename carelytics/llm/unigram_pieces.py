@@ -93,7 +93,7 @@ class UnigramEncoder:
         self.scores = -np.log(3 - np.maximum(scores, -len(scores))) if scores.min() < -1000 else scores
         self.longest = max(map(len, plain))
         self.trie = DoubleArrayTrie(plain)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def segment(self, words: list[str]) -> list[np.ndarray]:
         """Best pieces of each word; the words advance together."""
@@ -122,16 +122,28 @@ class UnigramEncoder:
                 better = total > best[rows, end + 1]
                 best[rows[better], end + 1], came[rows[better], end + 1] = total[better], at
                 piece[rows[better], end + 1] = found[better]
-        out = []
-        for i, word in enumerate(words):
-            ids, at = [], len(word)
-            while at:
-                start = came[i, at]
-                ids.append([piece[i, at]] if piece[i, at] >= 0 else self.byte_id[list(word[start:at].encode())])
-                at = start
-            out.append(np.concatenate(ids[::-1]).astype(np.int32))
+        # back from the ends of all words together; -2 stands before a word's first piece
+        every, at, steps = np.arange(len(words)), sizes, []
+        while at.any():
+            steps.append(np.where(at > 0, piece[every, at], -2))
+            at = came[every, at]
+        found = np.stack(steps[::-1], axis=1)
+        ends = np.cumsum((found > -2).sum(axis=1))
+        ids = found[found > -2]
+        out = [ids[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+        for i in np.flatnonzero((found == -1).any(axis=1)).tolist():
+            out[i] = self._with_bytes(words[i], came[i], piece[i])
         return out
 
+    def _with_bytes(self, word: str, came: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Pieces of a word with characters that no piece covers."""
+        ids, at = [], len(word)
+        while at:
+            start = came[at]
+            ids.append([piece[at]] if piece[at] >= 0 else self.byte_id[list(word[start:at].encode())])
+            at = start
+        return np.concatenate(ids[::-1]).astype(np.int32)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; an empty text has none."""
         split = [WORD.findall(MARKER + t.replace(" ", MARKER)) if t else [] for t in texts]
@@ -141,8 +153,8 @@ class UnigramEncoder:
         while new:  # words of like length together, in a bounded table
             few = max(1, min(len(new), (1 << 21) // len(new[min(len(new), 1 << 14) - 1])))
             some, new = new[:min(few, 1 << 14)], new[min(few, 1 << 14):]
-            self.known.update(zip(some, self.segment(some), strict=True))
-        return [np.concatenate([self.known[w] for w in words]) if words else np.zeros(0, np.int32) for words in split]
+            self.known.update(zip(some, [ids.tobytes() for ids in self.segment(some)], strict=True))
+        return [np.frombuffer(b"".join([self.known[w] for w in words]), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some pieces: markers become spaces, the first one goes."""
