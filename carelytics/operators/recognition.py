@@ -11,17 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelytics.functions.numbers import is_infinite, is_missing
 from carelytics.schemas import CHANNELS, LABEL
 
 SUMS = ["rows", *[f"{c}_{kind}" for c in CHANNELS for kind in ("n", "sum", "squares")]]
 # Share of a channel's whole variance added to its variance within an activity.
 SMOOTHING = 0.01
+# Activities whose likelihoods are computed by one join with the models.
+AT_ONCE = 16
 
 
 def _finite(channel: str) -> Column:
+    """The value, or null where it is missing or infinite (NaN compares as larger than infinity)."""
     value = F.col(channel).cast("double")
-    return F.when(~is_missing(value) & ~is_infinite(value), value)
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def activity_sums(rows: DataFrame) -> DataFrame:
@@ -64,19 +66,41 @@ def fit(sums: DataFrame, by: str) -> DataFrame:
                 "variances", F.zip_with(a["variances"], F.col("least"), lambda v, least: v + least))).alias("activities")))
 
 
+def _side_by_side(models: DataFrame, by: str, activities: range) -> DataFrame:
+    """Some activities of each model, a column each, with a field for every number."""
+    def numbers(activity: Column) -> list[Column]:
+        means, variances = activity["means"], activity["variances"]
+        return [x for i, c in enumerate(CHANNELS) for x in (
+            means[i].alias(f"{c}_mean"), variances[i].alias(f"{c}_variance"), F.log(variances[i]).alias(f"{c}_log"))]
+
+    fields = F.transform("activities", lambda a: F.struct(a["label"].alias("label"), a["weight"].alias("weight"), *numbers(a)))
+    return models.select(by, fields.alias("_fields")).select(by, *[F.get("_fields", F.lit(i)).alias(f"_activity_{i}") for i in activities])
+
+
+def _likelihood(activity: str) -> str:
+    """SQL for the likelihood of an activity; a channel without a value or a mean adds nothing."""
+    def term(c: str) -> str:
+        away = f"(_{c} - {activity}.{c}_mean)"
+        return f"coalesce({away} * {away} / {activity}.{c}_variance + {activity}.{c}_log, 0D)"
+
+    return f"{activity}.weight - (0D + {' + '.join(map(term, CHANNELS))}) / 2"
+
+
 def recognise(rows: DataFrame, models: DataFrame, by: str) -> DataFrame:
     """Add ``predicted_label``, the likeliest activity by the row's model; null where there is none.
 
     Infinite and missing values say nothing.  Of equally likely activities the
-    smaller label counts.
+    smaller label counts.  Likelihoods are written out as arithmetic, which Spark
+    compiles; functions over arrays would be interpreted for every value.  The
+    driver receives the largest number of activities only.
     """
-    values = F.array(*[_finite(c) for c in CHANNELS])
-
-    def likelihood(activity: Column) -> Column:
-        away = F.zip_with(F.col("_values"), activity["means"], lambda x, mean: x - mean)
-        terms = F.zip_with(away, activity["variances"], lambda d, v: F.coalesce(d * d / v + F.log(v), F.lit(0.0)))
-        return activity["weight"] - F.aggregate(terms, F.lit(0.0), lambda total, x: total + x) / 2
-
-    best = F.array_max(F.transform("activities", lambda a: F.struct(likelihood(a).alias("likelihood"), (-a["label"]).alias("label"))))
-    return (rows.withColumn("_values", values).join(models, by, "left")
-            .withColumn("predicted_label", -best["label"]).drop("_values", "activities"))
+    count = models.agg(F.max(F.size("activities"))).first()[0] or 0
+    found = rows.select("*", *[_finite(c).alias(f"_{c}") for c in CHANNELS],
+                        F.lit(None).cast("struct<likelihood: double, label: int>").alias("_best"))
+    for start in range(0, count, AT_ONCE):
+        activities = range(start, min(start + AT_ONCE, count))
+        likely = [F.expr(f"if({a} IS NULL, NULL, struct({_likelihood(a)} AS likelihood, -{a}.label AS label))")
+                  for a in (f"_activity_{i}" for i in activities)]
+        found = (found.join(_side_by_side(models, by, activities), by, "left")
+                 .select(*rows.columns, *[f"_{c}" for c in CHANNELS], F.greatest("_best", *likely).alias("_best")))
+    return found.select(*rows.columns, (-F.col("_best.label")).alias("predicted_label"))

@@ -22,7 +22,7 @@ def recognise_activities(spark: SparkSession, folder: str) -> DataFrame:
     sums = compute_once(recognition.activity_sums(rows))
     totals = sums.groupBy(LABEL).agg(*[F.sum(c).alias(c) for c in recognition.SUMS]).withColumn("model", F.lit(EVERYONE))
     recognition.fit(totals, "model").write.mode("overwrite").parquet(model_location(spark, "activities", folder))
-    models = recognition.fit(recognition.sums_of_others(sums), "subject_id")
+    models = compute_once(recognition.fit(recognition.sums_of_others(sums), "subject_id"))
     return recognition.recognise(rows, models, "subject_id").select("subject_id", "line_no", LABEL, "predicted_label")
 
 

@@ -13,6 +13,7 @@ from carelytics.operators import recognition as operators
 from carelytics.plans import recognition
 from carelytics.plans.recordings import labelled_complete
 from carelytics.schemas import CHANNELS, LABEL
+from carelytics.session import compute_once
 
 SCHEMA = "subject_id long, line_no long, " + ", ".join(f"{c} float" for c in CHANNELS) + f", {LABEL} int"
 
@@ -64,6 +65,20 @@ def test_a_single_person_is_not_recognised(spark):
     assert set(predicted(spark, [r for r in made_up_lines() if r[0] == 1]).values()) == {None}
 
 
+def test_activities_compared_in_portions(spark, monkeypatch):
+    rows = made_up_lines()
+    at_once = predicted(spark, rows)
+    monkeypatch.setattr(operators, "AT_ONCE", 2)
+    assert predicted(spark, rows) == at_once
+
+
+def test_likelihoods_are_not_interpreted(spark):
+    lines = spark.createDataFrame(made_up_lines(), SCHEMA)
+    models = compute_once(operators.fit(operators.sums_of_others(operators.activity_sums(lines)), "subject_id"))
+    plan = operators.recognise(lines, models, "subject_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "zip_with(" not in plan and "aggregate(" not in plan
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.01"])
 def test_recordings(spark, data_dir, name):
     folder = os.path.join(data_dir, name)
