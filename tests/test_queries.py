@@ -268,6 +268,28 @@ def test_stream_resumes_without_repeats(spark, data_dir, scratch):
     assert total_windows == 5 * readings_with_ecg
 
 
+def test_stream_resumes_after_a_batch_was_written_but_not_noted(spark, scratch, monkeypatch):
+    from carelytics.streaming import runtime
+
+    folder, out, checkpoint = (os.path.join(scratch, "resumed", x) for x in ("in", "out", "checkpoint"))
+    append = runtime._append_batch
+    spark.createDataFrame([(2, "a"), (5, "a"), (3, "b")], "number long, k string").write.parquet(f"{folder}/rows.parquet")
+
+    def run():
+        runtime.append_firsts(runtime.read_stream(spark, folder, "rows"), out, checkpoint, ["k"], "number")
+
+    def write_and_fail(*batch):
+        append(*batch)
+        raise OSError("lost")
+
+    monkeypatch.setattr(runtime, "_append_batch", write_and_fail)
+    with pytest.raises(Exception, match="lost"):
+        run()
+    monkeypatch.setattr(runtime, "_append_batch", append)
+    run()
+    assert sorted((r.number, r.k) for r in spark.read.parquet(out).collect()) == [(2, "a"), (3, "b")]
+
+
 def test_first_rows_are_appended_once(spark, scratch, monkeypatch):
     """Repeats within a batch, in later ones and after a failure add nothing."""
     from carelytics.streaming import runtime
