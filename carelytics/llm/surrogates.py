op4_documents_without_personal_data: rule out most places in a text at once

Symptom: Replacing personal data took 961 JVM CPU seconds a GB of documents, nearly all of it in texts that hold none.
Evidence: In a local run over 10000 documents, the search alone took 18 of the job's 25 CPU seconds; it tried all nine patterns at every character.
Fix: The search passes over places within words unless a digit stands there, and most patterns look at the next characters before anything else; it finds the same values as before.
Effect: at 0.6 GB of input CPU 852 -> 328 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 78 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6807 -> 2696 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 149 -> 65 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 306 -> 226 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -44,6 +44,7 @@ NAMES = {
 }
 TITLES = ("Mrs|Mr|Ms|Miss|Sir|Dr|Doctor|Prof|Professor|Herrn?|Frau|[Mm]adame|Mme|Mlle|[Mm]onsieur|M(?=[.])|"
           "[Ss]eñor(?:ita|a)?|Srta|Sra|Sr|[Гг]осподин(?:а|у|ом|е)?|[Гг]оспож(?:а|и|е|у|ой)")
+TITLE_INITIALS = "DFHMPSmsГг"  # of all titles above
 TITLE = rf"(?:(?:{TITLES})\.?[ \u00a0])"
 PARTICLES = "(?:(?:von|van|der|den|dem|de|del|della|la|las|los|le|di|da|dos|du|zu|zur|y|bin|al|el)[ \u00a0])"
 COUNTRY_CODES = "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
@@ -55,6 +56,7 @@ KEY_SETTING = "carelytics.surrogates.key"
 BETWEEN_WORDS = r"(?<=\P{L})|(?=\P{L})"
 
 # Kinds of personal data.  A text is searched for all of them at once, in this order.
+# Most first look at the next characters, which rules out nearly every place in a text at once.
 _WORD = rf"(?!{TITLE})\p{{Lu}}\p{{L}}{{0,40}}+(?:['’-]\p{{Lu}}\p{{L}}{{0,40}}+){{0,4}}+(?![\p{{L}}@])"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _PHONES = [
@@ -70,16 +72,19 @@ _PHONES = [
 _HEX = "[0-9a-fA-F]{1,4}"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
-    "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
+    "account": r"(?=[A-Z]{2}[0-9])(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "access_key": r"(?<![0-9A-Za-z])(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])",
     "secret": r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,}+(?![0-9A-Za-z])",
-    "ip6": rf"(?<![0-9A-Za-z:])(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![0-9A-Za-z:])",
-    "ip": rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])",
-    "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
-    "phone": rf"(?<![0-9\p{{L}}])(?<![0-9][.,])(?=[+(0-9])(?:{'|'.join(f'{x}(?![0-9])' for x in _PHONES)})",
-    "name": rf"(?<!\p{{L}})(?=\p{{L}}){TITLE}{{1,4}}{PARTICLES}{{0,3}}{_WORD}(?:[ \u00a0]{PARTICLES}{{0,3}}{_WORD}){{0,7}}",
+    "ip6": rf"(?={_HEX}:)(?<![0-9A-Za-z:])(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![0-9A-Za-z:])",
+    "ip": rf"(?=[0-9])(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])",
+    "card": r"(?=[0-9])(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
+    "phone": rf"(?=[+(0-9])(?<![0-9\p{{L}}])(?<![0-9][.,])(?:{'|'.join(f'{x}(?![0-9])' for x in _PHONES)})",
+    "name": rf"(?=[{TITLE_INITIALS}])(?<!\p{{L}}){TITLE}{{1,4}}{PARTICLES}{{0,3}}{_WORD}(?:[ \u00a0]{PARTICLES}{{0,3}}{_WORD}){{0,7}}",
 }
 
+# Within a word only digits can begin any of them, so other places there are passed over.
+PERSONAL_DATA = rf"(?:(?<![A-Za-z])|(?=[0-9]))(?:{'|'.join(PATTERNS.values())})"
+
 
 def _keyed(key: str, *parts: str) -> int:
     """A number that only the key's holder can tell from the parts."""
@@ -211,7 +216,7 @@ def surrogate(value: Column, key: str) -> Column:
 
 
 def _found(text: str) -> Column:
-    return F.regexp_extract_all(F.col(text), F.lit("|".join(PATTERNS.values())), F.lit(0))
+    return F.regexp_extract_all(F.col(text), F.lit(PERSONAL_DATA), F.lit(0))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -220,7 +225,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     A null text stays null.  All other columns are kept as they are, and
     repeated rows stay equal.
     """
-    rest = F.split("text", "|".join(PATTERNS.values()), -1)
+    rest = F.split("text", PERSONAL_DATA, -1)
     stand_in = F.concat(F.transform(_found("text"), lambda x: surrogate(x, key)), F.array(F.lit("")))
     replaced = F.array_join(F.zip_with(_later_mentions(rest, _found("text"), key), stand_in, lambda a, b: F.concat(a, b)), "")
     return docs.withColumn("text", F.when(F.size(_found("text")) > 0, replaced).otherwise(F.col("text")))
